@@ -8,6 +8,8 @@ the same expressions for inspection and for quality checks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,17 @@ from epistle.schema import (
 )
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
+def _with_headers(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Adds `headers`: the unfolded header block; `content` is dropped."""
-    return files.select("filename", unfold(header_block(F.col("content"))).alias("headers"))
+    return files.select("filename", unfold(header_block(F.col("content"))).alias("headers"), *keep)
 
 
-def _fields(files: DataFrame) -> DataFrame:
+def _fields(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw field values of each message, before defaults are applied."""
     h = F.col("headers")
-    return _with_headers(files).select(
+    return _with_headers(files, keep).select(
         "filename",
+        *keep,
         sender_address(header_value(h, "from")).alias("sender"),
         recipient_list(header_value(h, "to"), header_value(h, "cc"), header_value(h, "bcc")).alias("recipients"),
         parse_date(header_value(h, "date")).alias("when"),
@@ -63,15 +66,16 @@ def field_defect_labels(sender: str, recipients: str, date: str, raw_subject: st
     )
 
 
-def extract_mail(files: DataFrame, tz: str | None = None) -> DataFrame:
+def extract_mail(files: DataFrame, tz: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One mail record per `(filename, content)` row.
 
     sender: first From entry or '(no from)'.  recipients: distinct To, Cc, Bcc
     entries.  date: epoch ms or null.  day: local day in the header's offset,
     or in zone `tz` when given.  subject: encoded words decoded, '(no subject)'
-    when missing.  defects: labels of the defaults used.
+    when missing.  defects: labels of the defaults used.  Columns named in
+    `keep` are carried through unchanged after the record columns.
     """
-    f = _fields(files)
+    f = _fields(files, keep)
     day = F.col("when.day") if tz is None else day_in_zone(F.col("when.ms"), tz)
     return f.select(
         "filename",
@@ -81,7 +85,8 @@ def extract_mail(files: DataFrame, tz: str | None = None) -> DataFrame:
         day.alias("day"),
         F.coalesce(decode_encoded_words(F.col("raw_subject")), F.lit(NO_SUBJECT)).alias("subject"),
         field_defect_labels("sender", "recipients", "when.ms", "raw_subject").alias("defects"),
-    ).select(*RECORD_COLUMNS)
+        *keep,
+    ).select(*RECORD_COLUMNS, *keep)
 
 
 def header_values(files: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistle.operators import archive, defects, extract, replies, traffic, words
-from epistle.plans import report
+from epistle.operators import archive, defects, extract, graph, replies, sketches, traffic, words
+from epistle.plans import maintenance, report
 from epistle.sources.files import message_files, read_mail_files, read_prose_files
-from epistle.sources.records import load_messages
+from epistle.sources.records import load_messages, read_mail_records
 
 
 def _path(folder: str, table: str) -> str:
@@ -265,3 +265,59 @@ def top_words(spark, folder, k: int = 2):
 
 def word_count_report(spark, folder):
     return words.word_count_report(prose(spark, folder))
+
+
+# --- estimates and graphs over stored records ----------------------------------------
+
+
+def approx_distinct_correspondents(spark, folder):
+    return sketches.approx_distinct_correspondents(stored_messages(spark, folder))
+
+
+def approx_reply_lag_quantiles(spark, folder):
+    return sketches.approx_reply_lag_quantiles(stored_messages(spark, folder))
+
+
+def approx_top_recipients(spark, folder, k: int = 100):
+    return sketches.approx_top_recipients(stored_messages(spark, folder), k)
+
+
+def approx_daily_volume(spark, folder):
+    return sketches.approx_daily_volume(stored_messages(spark, folder))
+
+
+def conversation_chains(spark, folder):
+    return graph.conversation_chains(stored_messages(spark, folder))
+
+
+def correspondent_components(spark, folder):
+    return graph.correspondent_components(stored_messages(spark, folder))
+
+
+def correspondent_rank(spark, folder):
+    return graph.correspondent_rank(stored_messages(spark, folder))
+
+
+# --- keeping the record table right -------------------------------------------------
+
+
+def archive_mail_records(spark, folder, target: str | None = None):
+    return maintenance.archive_mail_records(spark, archived_files(spark, folder), target)
+
+
+def reload_mail_records(spark, folder):
+    return maintenance.reload_mail_records(spark, _path(folder, "mail_records"))
+
+
+def upsert_mail_records(spark, folder, target: str | None = None):
+    stored = read_mail_records(spark, _path(folder, "mail_records"))
+    return maintenance.upsert_mail_records(spark, stored, archived_files(spark, folder), target)
+
+
+def quarantine_bad_mail(spark, folder, clean_to: str | None = None, quarantine_to: str | None = None):
+    return maintenance.quarantine_bad_mail(spark, archived_files(spark, folder), clean_to, quarantine_to)
+
+
+def record_dump_reconciliation(spark, folder):
+    stored = read_mail_records(spark, _path(folder, "mail_records"))
+    return maintenance.record_dump_reconciliation(stored, archived_files(spark, folder))
