@@ -36,33 +36,39 @@ def _dated_edges(mail: DataFrame) -> DataFrame:
     return delivery_edges(mail).where(F.col("date").isNotNull())
 
 
-def thread_replies(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
-    """Thread-scan replies: (original, reply) where the reply follows directly.
+def thread_span(max_lag_ms: int) -> int:
+    """Width of the time buckets that cut thread-scan groups: a day, or the cap if longer."""
+    return max(DAY_MS, int(max_lag_ms))
 
-    Deliveries are grouped by (thread, unordered pair) and ordered by (date,
-    filename); a delivery answers its predecessor when that went the other way
-    and 0 < lag < max_lag_ms.  Groups are cut into time buckets of at least a
-    day; the deliveries in the last max_lag_ms of a bucket are copied into the
-    next one as context, so the first delivery of a bucket still sees any
-    predecessor close enough to count.  Each delivery is judged in exactly one
-    bucket, so each pair is found once.
-    """
-    span = max(DAY_MS, int(max_lag_ms))
-    e = _dated_edges(mail).select(
+
+def thread_edges(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
+    """Dated deliveries keyed for the thread scan: thread, unordered pair (lo, hi) and time bucket."""
+    span = thread_span(max_lag_ms)
+    return _dated_edges(mail).select(
         "filename", "sender", "recipient", "thread", "date",
         F.least("sender", "recipient").alias("lo"),
         F.greatest("sender", "recipient").alias("hi"),
         F.floor(F.col("date") / span).alias("bucket"),
     )
-    own = e.withColumn("context", F.lit(False))
+
+
+def with_context(edges: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
+    """Keyed deliveries plus copies of each bucket's last max_lag_ms in the next bucket (context=true)."""
+    span = thread_span(max_lag_ms)
+    own = edges.withColumn("context", F.lit(False))
     carried = (
-        e.where(F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms)
+        edges.where(F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms)
         .withColumn("bucket", F.col("bucket") + 1)
         .withColumn("context", F.lit(True))
     )
+    return own.unionByName(carried)
+
+
+def scan_thread_pairs(keyed: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
+    """Thread-scan pairs of keyed deliveries with context rows; keeps the group key columns."""
     w = Window.partitionBy("thread", "lo", "hi", "bucket").orderBy("date", "filename")
     prev = F.lag(F.struct("filename", "sender", "date")).over(w)
-    scanned = own.unionByName(carried).select("*", prev.alias("p"))
+    scanned = keyed.select("*", prev.alias("p"))
     lag = F.col("date") - F.col("p.date")
     return scanned.where(
         ~F.col("context")
@@ -76,9 +82,25 @@ def thread_replies(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFram
         F.col("sender").alias("reply_sender"),
         "thread",
         lag.alias("lag_ms"),
+        "lo", "hi", "bucket",
     )
 
 
+def thread_replies(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
+    """Thread-scan replies: (original, reply) where the reply follows directly.
+
+    Deliveries are grouped by (thread, unordered pair) and ordered by (date,
+    filename); a delivery answers its predecessor when that went the other way
+    and 0 < lag < max_lag_ms.  Groups are cut into time buckets of at least a
+    day; the deliveries in the last max_lag_ms of a bucket are copied into the
+    next one as context, so the first delivery of a bucket still sees any
+    predecessor close enough to count.  Each delivery is judged in exactly one
+    bucket, so each pair is found once.
+    """
+    keyed = with_context(thread_edges(mail, max_lag_ms), max_lag_ms)
+    return scan_thread_pairs(keyed, max_lag_ms).drop("lo", "hi", "bucket")
+
+
 def reply_candidates(mail: DataFrame, max_lag_ms: int = CANDIDATE_LAG_MS) -> DataFrame:
     """Every delivery paired with each later delivery back in the same thread within the cap.
 
