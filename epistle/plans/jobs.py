@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistle.operators import archive, defects, extract, graph, replies, sketches, traffic, words
+from epistle.operators import archive, defects, extract, graph, models, replies, sketches, traffic, words
 from epistle.plans import maintenance, report
 from epistle.sources.files import message_files, read_mail_files, read_prose_files
 from epistle.sources.records import load_messages, read_mail_records
@@ -321,3 +321,14 @@ def quarantine_bad_mail(spark, folder, clean_to: str | None = None, quarantine_t
 def record_dump_reconciliation(spark, folder):
     stored = read_mail_records(spark, _path(folder, "mail_records"))
     return maintenance.record_dump_reconciliation(stored, archived_files(spark, folder))
+
+
+# --- learned views over stored records ----------------------------------------------
+
+
+def reply_likelihood_model(spark, folder):
+    return models.reply_likelihood_model(stored_messages(spark, folder))
+
+
+def broadcast_sender_profiles(spark, folder):
+    return models.broadcast_sender_profiles(stored_messages(spark, folder))
