@@ -35,7 +35,7 @@ def read_mail_records(spark: SparkSession, path: str, check: bool = True) -> Dat
     """
     if check:
         check_record_schema(spark.read.parquet(path).schema)
-    return spark.read.schema(MAIL_RECORD_SCHEMA).parquet(path)
+    return spark.read.schema(MAIL_RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
 def one_per_file(records: DataFrame) -> DataFrame:
