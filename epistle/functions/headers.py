@@ -201,18 +201,12 @@ def structure_defects(block: Column) -> Column:
     A first line starting with space or tab is a continuation of nothing; a
     line after the first starting with 'From ' is a stray envelope line; a line
     that is neither a header, a continuation, an envelope line nor empty means
-    the separator between headers and body is missing.
+    the separator between headers and body is missing.  Each test is one
+    regular-expression scan of the block.
     """
-    lines = F.transform(F.split(block, "\n"), lambda l: F.regexp_replace(l, r"\r$", ""))
-    first_cont = F.coalesce(F.get(lines, 0).rlike(r"^[ \t]"), F.lit(False))
-    later = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    misplaced = F.exists(later, lambda l: l.startswith("From "))
-    broken = F.exists(
-        lines,
-        lambda l: ~(
-            l.rlike(HEADER_LINE) | l.rlike(r"^[ \t]") | (l == "") | l.startswith("From ")
-        ),
-    )
+    first_cont = block.rlike(r"^[ \t]")
+    misplaced = block.rlike(r"\nFrom ")
+    broken = block.rlike(r"(?dm)^(?![^: \t\r\n]+:)(?![ \t])(?!From )(?!\r?$)")
     return F.array_compact(
         F.array(
             F.when(first_cont, F.lit(FIRST_LINE_CONTINUATION)),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistle.operators import archive, defects, extract, graph, models, replies, sketches, traffic, words
 from epistle.plans import maintenance, report
-from epistle.sources.files import message_files, read_mail_files, read_prose_files
+from epistle.sources.files import message_files, read_mail_files, read_prose_files, spread
 from epistle.sources.records import load_messages, read_mail_records
 
 
@@ -29,11 +29,11 @@ def archived_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return message_files(archived_files(spark, folder))
+    return spread(message_files(archived_files(spark, folder)))
 
 
 def prose(spark: SparkSession, folder: str) -> DataFrame:
-    return read_prose_files(spark, _path(folder, "prose_files"))
+    return spread(read_prose_files(spark, _path(folder, "prose_files")))
 
 
 # --- traffic over stored records -------------------------------------------------

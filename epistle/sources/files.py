@@ -58,3 +58,17 @@ def message_files(files: DataFrame, suffix: str = MESSAGE_SUFFIX) -> DataFrame:
     return files.where(F.col("path").endswith(suffix)).select(
         F.col("path").alias("filename"), F.col("content")
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy parsing.
+
+    A table stored as one large file or row group is read by a single task;
+    parsing it then uses one core.  When the input already has at least as
+    many partitions as the default parallelism, as any large table does, it is
+    returned unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

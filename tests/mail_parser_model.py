@@ -66,3 +66,16 @@ def extract(fn, c):
     subj = first(hs, "subject")
     defects = [l for l, c2 in [("Missing subject", subj is None), ("No or empty recipients!", not rc), ("No or empty FROM field!", sender is None), ("Missing date", ms is None)] if c2]
     return dict(filename=fn, sender=sender or "(no from)", recipients=rc, date=ms, day=day, subject="(no subject)" if subj is None else decode(subj), defects=defects)
+
+
+def header_defects(c):
+    """Structural labels of the header block, judged line by line."""
+    lines = [l[:-1] if l.endswith("\r") else l for l in block(c)[0].split("\n")]
+    out = []
+    if lines and lines[0][:1] in (" ", "\t") and lines[0] != "":
+        out.append("FirstHeaderLineIsContinuationDefect")
+    if any(l.startswith("From ") for l in lines[1:]):
+        out.append("MisplacedEnvelopeHeaderDefect")
+    if any(not (re.match(r"^[^: \t\r\n]+:", l) or l[:1] in (" ", "\t") or l == "" or l.startswith("From ")) for l in lines):
+        out.append("MissingHeaderBodySeparatorDefect")
+    return out

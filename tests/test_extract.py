@@ -118,6 +118,14 @@ def test_archive_tables_match_plain_python_reading(spark, folder):
         assert got[r.filename] == model.extract(r.filename, r.content), r.filename
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_defects_match_line_by_line_reading(spark, folder):
+    files = message_files(read_mail_files(spark, f"{data_dir(folder)}/mail_files.parquet"))
+    got = {(r.filename, r.defect) for r in extract.header_defects(files).collect()}
+    want = {(r.filename, d) for r in files.collect() for d in model.header_defects(r.content)}
+    assert got == want
+
+
 def test_suffix_filter_is_pushed_to_scan(spark):
     df = jobs.list_message_files(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
