@@ -60,3 +60,16 @@ def load_messages(spark: SparkSession, path: str, view: str | None = None) -> Da
 def write_mail_records(records: DataFrame, path: str) -> None:
     """Write records as Parquet; fails if `path` already exists, leaving it untouched."""
     records.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(path)
+
+
+def compact_mail(records: DataFrame, partitions: int = 20) -> DataFrame:
+    """Merge many small partitions (one per tiny file) and keep the result for repeated queries.
+
+    `coalesce` only merges partitions, so no shuffle is added; the persisted
+    copy spills to disk when it does not fit in memory.
+    """
+    from pyspark import StorageLevel
+
+    if records.rdd.getNumPartitions() > partitions:
+        records = records.coalesce(partitions)
+    return records.persist(StorageLevel.MEMORY_AND_DISK)

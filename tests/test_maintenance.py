@@ -66,3 +66,15 @@ def test_reconciliation_statuses(spark):
     assert all(got[n] == "changed" for n in names)
     assert sum(1 for s in got.values() if s == "missing") == extracted.count() - 3
     assert sum(1 for s in got.values() if s == "extra") == stored.count()
+
+
+def test_views_for_sql(spark):
+    from epistle.plans.report import mail_views
+    from epistle.sources.records import compact_mail
+
+    mail = compact_mail(jobs.stored_messages(spark, data_dir("sf0.001")), 4)
+    names = mail_views(spark, mail, prefix="t_")
+    assert "t_edges" in names
+    n = spark.sql("SELECT count(*) AS n FROM t_edges").first().n
+    assert n == jobs.delivery_edges(spark, data_dir("sf0.001")).count()
+    assert spark.sql("SELECT count(*) FROM t_thread_replies").first()[0] == jobs.thread_replies(spark, data_dir("sf0.001")).count()
