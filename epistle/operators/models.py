@@ -7,6 +7,7 @@ gradients (logistic regression) or per-partition cluster statistics (k-means).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -33,11 +34,10 @@ REPLY_FEATURES = [
 def reply_features(mail: DataFrame) -> DataFrame:
     """Per dated message with recipients: numeric features and whether it got a thread-scan reply."""
     m = mail.where(F.col("date").isNotNull() & (F.size("recipients") > 0))
-    answered = thread_replies(mail).select(F.col("original_filename").alias("filename")).distinct()
+    pairs = thread_replies(mail).select("original_filename", "reply_sender")
+    answered = pairs.select(F.col("original_filename").alias("filename")).distinct()
     sender_stats = m.groupBy("sender").agg(F.count(F.lit(1)).alias("sender_sent"))
-    replied = thread_replies(mail).groupBy(F.col("reply_sender").alias("sender")).agg(
-        F.count(F.lit(1)).alias("sender_replied")
-    )
+    replied = pairs.groupBy(F.col("reply_sender").alias("sender")).agg(F.count(F.lit(1)).alias("sender_replied"))
     t = F.timestamp_millis("date")
     base = m.select(
         "filename",
@@ -72,9 +72,14 @@ def reply_likelihood_model(mail: DataFrame, holdout_percent: int = 20) -> DataFr
     """Fit logistic regression on most messages and score all of them.
 
     Returns filename, label (got a thread reply), score (probability of a
-    reply) and held_out (not used for fitting).
+    reply) and held_out (not used for fitting).  The feature table is
+    persisted (spilling to disk) because fitting and scoring both read it.
     """
-    data = reply_features(mail).withColumn("held_out", holdout_flag("filename", holdout_percent))
+    data = (
+        reply_features(mail)
+        .withColumn("held_out", holdout_flag("filename", holdout_percent))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=REPLY_FEATURES, outputCol="features"),
@@ -124,7 +129,7 @@ def broadcast_sender_profiles(mail: DataFrame, k: int = 2, seed: int = 7) -> Dat
         F.log1p("mean_reach").alias("log_mean_reach"),
         F.log1p("distinct_recipients").alias("log_distinct_recipients"),
         F.log1p(F.col("messages") / F.greatest(F.col("active_days"), F.lit(1))).alias("log_per_day"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
