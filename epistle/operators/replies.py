@@ -52,12 +52,28 @@ def thread_edges(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
     )
 
 
+def collapse_runs(edges: DataFrame) -> DataFrame:
+    """One row per (thread, pair, bucket, date) with its first and last delivery by filename.
+
+    Within deliveries of one group at one instant, only the first can answer
+    an earlier delivery (the others follow one with lag 0) and only the last
+    can be answered (it is the one just before the next instant).  Collapsing
+    them is exact, and is a grouped aggregate that combines map-side, so
+    thousands of copies of one message cost one row per task.
+    """
+    who = F.struct("filename", "sender", "recipient")
+    return edges.groupBy("thread", "lo", "hi", "bucket", "date").agg(
+        F.min(who).alias("head"), F.max(who).alias("tail")
+    )
+
+
 def with_context(edges: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
-    """Keyed deliveries plus copies of each bucket's last max_lag_ms in the next bucket (context=true)."""
+    """Collapsed runs plus copies of each bucket's last max_lag_ms in the next bucket (context=true)."""
     span = thread_span(max_lag_ms)
-    own = edges.withColumn("context", F.lit(False))
+    runs = collapse_runs(edges)
+    own = runs.withColumn("context", F.lit(False))
     carried = (
-        edges.where(F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms)
+        runs.where(F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms)
         .withColumn("bucket", F.col("bucket") + 1)
         .withColumn("context", F.lit(True))
     )
@@ -65,21 +81,21 @@ def with_context(edges: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame
 
 
 def scan_thread_pairs(keyed: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
-    """Thread-scan pairs of keyed deliveries with context rows; keeps the group key columns."""
-    w = Window.partitionBy("thread", "lo", "hi", "bucket").orderBy("date", "filename")
-    prev = F.lag(F.struct("filename", "sender", "date")).over(w)
+    """Thread-scan pairs over collapsed runs with context rows; keeps the group key columns."""
+    w = Window.partitionBy("thread", "lo", "hi", "bucket").orderBy("date")
+    prev = F.lag(F.struct(F.col("tail.filename").alias("filename"), F.col("tail.sender").alias("sender"), "date")).over(w)
     scanned = keyed.select("*", prev.alias("p"))
     lag = F.col("date") - F.col("p.date")
     return scanned.where(
         ~F.col("context")
-        & (F.col("p.sender") == F.col("recipient"))
+        & (F.col("p.sender") == F.col("head.recipient"))
         & (lag > 0)
         & (lag < max_lag_ms)
     ).select(
         F.col("p.filename").alias("original_filename"),
-        F.col("filename").alias("reply_filename"),
+        F.col("head.filename").alias("reply_filename"),
         F.col("p.sender").alias("original_sender"),
-        F.col("sender").alias("reply_sender"),
+        F.col("head.sender").alias("reply_sender"),
         "thread",
         lag.alias("lag_ms"),
         "lo", "hi", "bucket",
@@ -170,12 +186,19 @@ def word_replies(mail: DataFrame, max_lag_ms: int = WORD_LAG_MS) -> DataFrame:
         subject_words(F.col("subject")).alias("words"),
         F.floor(F.col("date") / max_lag_ms).alias("b"),
     )
-    o = m.where(F.size("words") > 0).select(
+    # Copies of an original differ only in filename, and among equal dates the
+    # greatest filename wins, so each group of copies is reduced to that one.
+    originals = (
+        m.where(F.size("words") > 0)
+        .groupBy("sender", "date", "words", F.array_sort("recipients").alias("rset"))
+        .agg(F.max("filename").alias("filename"))
+    )
+    o = originals.select(
         F.col("filename").alias("original_filename"),
         F.col("sender").alias("original_sender"),
         F.col("date").alias("o_date"),
         F.col("words").alias("o_words"),
-        F.explode("recipients").alias("o_recipient"),
+        F.explode("rset").alias("o_recipient"),
     ).withColumn("o_bucket", F.explode(F.array(F.floor(F.col("o_date") / max_lag_ms), F.floor(F.col("o_date") / max_lag_ms) + 1)))
     r = m.select(
         F.col("filename").alias("reply_filename"),
