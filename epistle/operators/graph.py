@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epistle.operators.replies import thread_replies
 from epistle.operators.traffic import correspondent_pairs
+from epistle.session import checkpoint_dir
 
 # Largest node table broadcast into the PageRank join; larger ones are shuffled.
 BROADCAST_NODE_LIMIT = 2_000_000
@@ -67,6 +68,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     O(log^2 n) rounds; a hub with millions of neighbours is a grouped minimum
     plus a join keyed by the hub, which adaptive execution splits.
     """
+    checkpoint_dir(edges.sparkSession)
     current = _normal(edges.select(F.col("u").cast("string"), F.col("v").cast("string"))).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
@@ -107,6 +109,7 @@ def correspondent_rank(
     The node table is broadcast into the edge join only while it is at most
     BROADCAST_NODE_LIMIT rows; beyond that the join shuffles.
     """
+    checkpoint_dir(mail.sparkSession)
     e = mail.select(F.col("sender").alias("src"), F.explode("recipients").alias("dst"))
     nodes = e.select(F.col("src").alias("address")).unionByName(e.select(F.col("dst").alias("address"))).distinct()
     weights = e.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))

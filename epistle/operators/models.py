@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epistle.functions.headers import utc_datetime
 from epistle.functions.text import subject_words, thread_key
 from epistle.operators.replies import thread_replies
 
@@ -38,7 +39,7 @@ def reply_features(mail: DataFrame) -> DataFrame:
     answered = pairs.select(F.col("original_filename").alias("filename")).distinct()
     sender_stats = m.groupBy("sender").agg(F.count(F.lit(1)).alias("sender_sent"))
     replied = pairs.groupBy(F.col("reply_sender").alias("sender")).agg(F.count(F.lit(1)).alias("sender_replied"))
-    t = F.timestamp_millis("date")
+    t = utc_datetime(F.col("date"))
     base = m.select(
         "filename",
         "sender",

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epistle.session import checkpoint_dir
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _POSITION_MASK = (1 << _PARTITION_SHIFT) - 1
@@ -30,6 +32,7 @@ def number_rows(
     The sorted rows are checkpointed to the session's checkpoint directory so
     that the partition a row sits in is fixed before partitions are counted.
     """
+    checkpoint_dir(df.sparkSession)
     keys = ([F.col(group).asc_nulls_first()] if group else []) + list(order)
     sorted_rows = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
     stable = sorted_rows.checkpoint(eager=True)

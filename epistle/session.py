@@ -8,6 +8,7 @@ which must be storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (`spark.checkpoint.dir`).
 
     The folder is read from the session; when the context has none yet but the
-    configuration names one, the context is pointed at it.
+    configuration names one, the context is pointed at it.  A session in local
+    mode, where driver and executors share one machine, falls back to a new
+    temporary folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,9 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by all executors"
+            )
+        configured = tempfile.mkdtemp(prefix="epistle-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
