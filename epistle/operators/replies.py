@@ -327,3 +327,27 @@ def subject_word_sets(mail: DataFrame) -> DataFrame:
         words.alias("words"),
         (F.size(words) > 0).alias("titled"),
     )
+
+
+def reply_rates(mail: DataFrame) -> DataFrame:
+    """Per address: messages received, how many of them it answered under the thread scan, and the share.
+
+    Both counts are grouped aggregates joined on the address; a message counts
+    as answered once however many of its deliveries were answered.
+    """
+    received = mail.select(F.explode("recipients").alias("address")).groupBy("address").agg(
+        F.count(F.lit(1)).alias("received")
+    )
+    answered = (
+        thread_replies(mail)
+        .select(F.col("reply_sender").alias("address"), "original_filename")
+        .distinct()
+        .groupBy("address")
+        .agg(F.count(F.lit(1)).alias("answered"))
+    )
+    return received.join(answered, "address", "left").select(
+        "address",
+        "received",
+        F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
+        (F.coalesce("answered", F.lit(0)) / F.col("received")).alias("rate"),
+    )

@@ -332,3 +332,7 @@ def reply_likelihood_model(spark, folder):
 
 def broadcast_sender_profiles(spark, folder):
     return models.broadcast_sender_profiles(stored_messages(spark, folder))
+
+
+def reply_rates(spark, folder):
+    return replies.reply_rates(stored_messages(spark, folder))
