@@ -94,7 +94,10 @@ def reply_likelihood_model(mail: DataFrame, holdout_percent: int = 20) -> DataFr
     )
 
 
-PROFILE_FEATURES = ["log_messages", "log_mean_reach", "broadcast_share", "log_distinct_recipients", "log_per_day"]
+# Shape features: how many people a message reaches, and how often a sender
+# broadcasts.  Volume and audience size are left out on purpose: busy people
+# have both, and clustering on them groups people with lists.
+PROFILE_FEATURES = ["log_mean_reach", "broadcast_share"]
 
 
 def sender_profiles(mail: DataFrame) -> DataFrame:
@@ -122,15 +125,11 @@ def sender_profiles(mail: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_sender_profiles(mail: DataFrame, k: int = 2, seed: int = 7) -> DataFrame:
-    """Cluster senders by traffic shape; the cluster with the widest mean reach is labelled 'list'."""
-    prof = sender_profiles(mail).select(
-        "*",
-        F.log1p("messages").alias("log_messages"),
-        F.log1p("mean_reach").alias("log_mean_reach"),
-        F.log1p("distinct_recipients").alias("log_distinct_recipients"),
-        F.log1p(F.col("messages") / F.greatest(F.col("active_days"), F.lit(1))).alias("log_per_day"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+def broadcast_sender_profiles(mail: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster senders by traffic shape (k-means); the cluster with the widest mean reach is labelled 'list'."""
+    prof = sender_profiles(mail).select("*", F.log1p("mean_reach").alias("log_mean_reach")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),

@@ -78,3 +78,4 @@ def test_views_for_sql(spark):
     n = spark.sql("SELECT count(*) AS n FROM t_edges").first().n
     assert n == jobs.delivery_edges(spark, data_dir("sf0.001")).count()
     assert spark.sql("SELECT count(*) FROM t_thread_replies").first()[0] == jobs.thread_replies(spark, data_dir("sf0.001")).count()
+    mail.unpersist()

@@ -15,6 +15,7 @@ BATCH_JOBS = [
 
 
 def plan_text(df):
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
