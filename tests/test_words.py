@@ -85,3 +85,19 @@ def test_body_word_counts(spark):
     )
     got = {r.word: (r.tally, r.files) for r in words.mail_body_word_counts(files).collect()}
     assert got == {"hi": (3, 2), "there": (1, 1), "you": (1, 1)}
+
+
+def test_scan_lines_from_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from epistle.sources import scan_lines
+
+    (tmp_path / "a.txt").write_text("I saw the cat\nthe  end\n", newline="")
+    (tmp_path / "b.txt").write_text("I I the\n", newline="")
+    lines = scan_lines(spark, str(tmp_path))
+    assert lines.count() == 3
+    counts = (
+        lines.select(F.explode(F.filter(F.split("value", " +"), lambda w: w != "")).alias("word"))
+        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(2).collect()
+    )
+    assert [(r.word, r["count"]) for r in counts] == [("I", 3), ("the", 3)]
