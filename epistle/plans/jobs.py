@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from epistle.operators import archive, defects, extract, graph, models, replies, sketches, traffic, words
 from epistle.plans import maintenance, report
 from epistle.sources.files import message_files, read_mail_files, read_prose_files, spread
-from epistle.sources.records import load_messages, read_mail_records
+from epistle.session import work_dir
+from epistle.sources.records import load_messages, read_mail_records, write_mail_records
 
 
 def _path(folder: str, table: str) -> str:
@@ -184,8 +185,11 @@ def list_message_files(spark, folder):
     return archived_messages(spark, folder)
 
 
-def extract_mail_records(spark, folder):
-    return extract.extract_mail(archived_messages(spark, folder))
+def extract_mail_records(spark, folder, output: str | None = None):
+    """Extract one record per '.txt' file, write them as a Parquet table, and return the table."""
+    target = output or work_dir(spark, "mail-records")
+    write_mail_records(extract.extract_mail(archived_messages(spark, folder)), target)
+    return read_mail_records(spark, target)
 
 
 def header_values(spark, folder):
@@ -314,8 +318,10 @@ def upsert_mail_records(spark, folder, target: str | None = None):
     return maintenance.upsert_mail_records(spark, stored, archived_files(spark, folder), target)
 
 
-def quarantine_bad_mail(spark, folder, clean_to: str | None = None, quarantine_to: str | None = None):
-    return maintenance.quarantine_bad_mail(spark, archived_files(spark, folder), clean_to, quarantine_to)
+def quarantine_bad_mail(
+    spark, folder, clean_to: str | None = None, quarantine_to: str | None = None, counts_to: str | None = None
+):
+    return maintenance.quarantine_bad_mail(spark, archived_files(spark, folder), clean_to, quarantine_to, counts_to)
 
 
 def record_dump_reconciliation(spark, folder):

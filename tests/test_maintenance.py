@@ -42,7 +42,7 @@ def test_upsert_is_idempotent(spark, tmp_path):
 
 def test_quarantine_statuses(spark, tmp_path):
     folder = data_dir("odd")
-    routed = jobs.quarantine_bad_mail(spark, folder, str(tmp_path / "clean"), str(tmp_path / "q"))
+    routed = jobs.quarantine_bad_mail(spark, folder, str(tmp_path / "clean"), str(tmp_path / "q"), str(tmp_path / "n"))
     got = {r.path: (r.status, r.reasons) for r in routed.collect()}
     files = {r.path: r.content for r in jobs.archived_files(spark, folder).collect()}
     assert set(got) == set(files)
@@ -53,6 +53,8 @@ def test_quarantine_statuses(spark, tmp_path):
             assert (status == "quarantined") == (len(reasons) > 0)
     clean = read_mail_records(spark, str(tmp_path / "clean"))
     assert clean.count() == sum(1 for s, _ in got.values() if s == "clean")
+    counts = {r.status: r.files for r in spark.read.parquet(str(tmp_path / "n")).collect()}
+    assert counts == {s: sum(1 for x, _ in got.values() if x == s) for s in {x for x, _ in got.values()}}
 
 
 def test_reconciliation_statuses(spark):
