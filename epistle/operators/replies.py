@@ -68,16 +68,16 @@ def collapse_runs(edges: DataFrame) -> DataFrame:
 
 
 def with_context(edges: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
-    """Collapsed runs plus copies of each bucket's last max_lag_ms in the next bucket (context=true)."""
+    """Collapsed runs, each in its own bucket and, when it falls in the bucket's last
+    max_lag_ms, also in the next bucket as context (context=true); one pass, no union."""
     span = thread_span(max_lag_ms)
     runs = collapse_runs(edges)
-    own = runs.withColumn("context", F.lit(False))
-    carried = (
-        runs.where(F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms)
-        .withColumn("bucket", F.col("bucket") + 1)
-        .withColumn("context", F.lit(True))
+    near_end = F.col("date") >= (F.col("bucket") + 1) * span - max_lag_ms
+    shifts = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return runs.select("thread", "lo", "hi", "bucket", "date", "head", "tail", F.explode(shifts).alias("shift")).select(
+        "thread", "lo", "hi", (F.col("bucket") + F.col("shift")).alias("bucket"), "date", "head", "tail",
+        (F.col("shift") == 1).alias("context"),
     )
-    return own.unionByName(carried)
 
 
 def scan_thread_pairs(keyed: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFrame:
