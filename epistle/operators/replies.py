@@ -98,6 +98,7 @@ def scan_thread_pairs(keyed: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> Data
         F.col("head.sender").alias("reply_sender"),
         "thread",
         lag.alias("lag_ms"),
+        F.col("p.date").alias("original_date"),
         "lo", "hi", "bucket",
     )
 
@@ -111,10 +112,11 @@ def thread_replies(mail: DataFrame, max_lag_ms: int = THREAD_LAG_MS) -> DataFram
     day; the deliveries in the last max_lag_ms of a bucket are copied into the
     next one as context, so the first delivery of a bucket still sees any
     predecessor close enough to count.  Each delivery is judged in exactly one
-    bucket, so each pair is found once.
+    bucket, so each pair is found once.  Repeated rows of one file collapse with
+    the runs, so the input need not be reduced to one row per file first.
     """
     keyed = with_context(thread_edges(mail, max_lag_ms), max_lag_ms)
-    return scan_thread_pairs(keyed, max_lag_ms).drop("lo", "hi", "bucket")
+    return scan_thread_pairs(keyed, max_lag_ms).drop("original_date", "lo", "hi", "bucket")
 
 
 def reply_candidates(mail: DataFrame, max_lag_ms: int = CANDIDATE_LAG_MS) -> DataFrame:
@@ -179,7 +181,9 @@ def word_replies(mail: DataFrame, max_lag_ms: int = WORD_LAG_MS) -> DataFrame:
     Candidates meet on the swapped address pair plus a time bucket (an equi-join
     that needs no thread key, since word subsets are not equalities); the best
     candidate per reply, greatest (date, filename), is a max over a struct, an
-    aggregate that combines map-side.
+    aggregate that combines map-side.  Repeated rows of one file collapse in
+    both the original reduction and the per-reply maximum, so the input need
+    not be reduced to one row per file first.
     """
     m = mail.where(F.col("date").isNotNull()).select(
         "filename", "sender", "recipients", "date",
@@ -268,9 +272,9 @@ def reply_definition_comparison(mail: DataFrame) -> DataFrame:
 
 def reply_time_labels(mail: DataFrame) -> DataFrame:
     """Thread-scan pairs with the original's send instant and the lag as ISO-8601 text."""
-    pairs = thread_replies(mail)
-    dates = mail.select(F.col("filename").alias("original_filename"), F.col("date").alias("original_date"))
-    return pairs.join(dates, "original_filename").select(
+    keyed = with_context(thread_edges(mail))
+    pairs = scan_thread_pairs(keyed)
+    return pairs.select(
         "original_filename",
         "reply_filename",
         instant_text(F.col("original_date")).alias("sent_at"),

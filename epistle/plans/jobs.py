@@ -25,6 +25,11 @@ def stored_messages(spark: SparkSession, folder: str) -> DataFrame:
     return load_messages(spark, _path(folder, "mail_records"))
 
 
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored records as written, repeated rows included, for jobs that are insensitive to repeats."""
+    return read_mail_records(spark, _path(folder, "mail_records"))
+
+
 def archived_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_mail_files(spark, _path(folder, "mail_files"))
 
@@ -131,11 +136,11 @@ def defect_summary(spark, folder):
 
 
 def thread_replies(spark, folder, max_lag_ms: int = replies.THREAD_LAG_MS):
-    return replies.thread_replies(stored_messages(spark, folder), max_lag_ms)
+    return replies.thread_replies(stored_rows(spark, folder), max_lag_ms)
 
 
 def fastest_thread_replies(spark, folder, k: int = 5):
-    return replies.fastest(replies.thread_replies(stored_messages(spark, folder)), k)
+    return replies.fastest(replies.thread_replies(stored_rows(spark, folder)), k)
 
 
 def reply_candidates(spark, folder, max_lag_ms: int = replies.CANDIDATE_LAG_MS):
@@ -151,11 +156,11 @@ def fastest_first_replies(spark, folder, k: int = 5):
 
 
 def word_replies(spark, folder, max_lag_ms: int = replies.WORD_LAG_MS):
-    return replies.word_replies(stored_messages(spark, folder), max_lag_ms)
+    return replies.word_replies(stored_rows(spark, folder), max_lag_ms)
 
 
 def fastest_word_replies(spark, folder, k: int = 5):
-    return replies.fastest(replies.word_replies(stored_messages(spark, folder)), k)
+    return replies.fastest(replies.word_replies(stored_rows(spark, folder)), k)
 
 
 def reply_definition_comparison(spark, folder):
@@ -163,11 +168,11 @@ def reply_definition_comparison(spark, folder):
 
 
 def reply_time_labels(spark, folder):
-    return replies.reply_time_labels(stored_messages(spark, folder))
+    return replies.reply_time_labels(stored_rows(spark, folder))
 
 
 def reply_response_times(spark, folder):
-    return replies.reply_response_times(stored_messages(spark, folder))
+    return replies.reply_response_times(stored_rows(spark, folder))
 
 
 def unanswered_messages(spark, folder):
@@ -291,7 +296,7 @@ def approx_daily_volume(spark, folder):
 
 
 def conversation_chains(spark, folder):
-    return graph.conversation_chains(stored_messages(spark, folder))
+    return graph.conversation_chains(stored_rows(spark, folder))
 
 
 def correspondent_components(spark, folder):

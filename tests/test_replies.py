@@ -160,3 +160,13 @@ def test_time_labels(spark):
     assert [r.d for r in got] == ["PT0S", "PT3M56S", "PT1H", "PT1H0.5S", "PT1.5S", got[5].d]
     assert got[0].i == "1970-01-01T00:00:00Z"
     assert got[5].i == "2001-03-06T03:23:00.123Z"
+
+
+def test_repeated_rows_do_not_change_scan_or_word_pairs(spark):
+    msgs = random_mail(4, n=80)
+    repeated = msgs + msgs[::3] + msgs[::7]
+    df = frame(spark, repeated)
+    assert triples(replies.thread_replies(df)) == thread_pairs(msgs)
+    assert triples(replies.word_replies(df)) == word_pairs(msgs)
+    labels = {(r.original_filename, r.reply_filename) for r in replies.reply_time_labels(df).collect()}
+    assert labels == {(o, r) for o, r, _ in thread_pairs(msgs)}
