@@ -36,12 +36,15 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under `root`, once per batch id."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under `root`, once per batch id, optionally in partition folders."""
     target = batch_path(root, batch_id)
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(target)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

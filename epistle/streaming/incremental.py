@@ -168,7 +168,8 @@ def _reply_batch(spark: SparkSession, output: str, max_lag_ms: int):
         if path_exists(spark, f"{batch_path(_sub(output, 'touched'), batch_id)}/_SUCCESS"):
             return
         new_edges = thread_edges(batch, max_lag_ms).select(*[f.name for f in _EDGE_SCHEMA.fields])
-        write_batch(new_edges, _sub(output, "edges"), batch_id)
+        # Stored by day bucket, so later batches read only the buckets they touch.
+        write_batch(new_edges, _sub(output, "edges"), batch_id, partition_by=["bucket"])
         fresh = spark.read.schema(_EDGE_SCHEMA).parquet(batch_path(_sub(output, "edges"), batch_id))
         # A new delivery changes the pairs of its own group and, through the
         # context copies, of the same group in the next bucket.
