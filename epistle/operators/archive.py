@@ -43,7 +43,10 @@ def duplicate_message_copies(files: DataFrame) -> DataFrame:
 
 
 def distinct_messages(mail: DataFrame) -> DataFrame:
-    """One row per message filed under several names: equal sender, date, subject and recipient set."""
+    """One row per message filed under several names: equal sender, date, subject and recipient set.
+
+    Filenames are gathered as a set, so repeated rows of one file change nothing.
+    """
     keyed = mail.select(
         "filename", "sender", "date", "subject", F.array_sort(F.array_distinct("recipients")).alias("rset")
     )

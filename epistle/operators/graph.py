@@ -92,7 +92,11 @@ def conversation_chains(mail: DataFrame) -> DataFrame:
 
 
 def correspondent_components(mail: DataFrame) -> DataFrame:
-    """People grouped by mutual mail: linked when each mailed the other."""
+    """People grouped by mutual mail: linked when each mailed the other.
+
+    Only whether mail went both ways matters, so repeated rows of one file
+    change nothing and the input need not be reduced to one row per file.
+    """
     pairs = correspondent_pairs(mail).where(F.col("mutual") & (F.col("sender") < F.col("recipient")))
     links = pairs.select(F.col("sender").alias("u"), F.col("recipient").alias("v"))
     return connected_components(links).select(

@@ -246,11 +246,14 @@ def fastest(pairs: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def reply_definition_comparison(mail: DataFrame) -> DataFrame:
+def reply_definition_comparison(mail: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Every pair found by any definition at its default cap, flagged per definition.
 
-    One union and one grouped aggregate rather than two outer joins.
+    One union and one grouped aggregate rather than two outer joins.  `rows`
+    may hold the records before reduction to one row per file; the thread scan
+    and the word subset are insensitive to repeats and read it directly.
     """
+    rows = mail if rows is None else rows
     def tagged(df: DataFrame, flag: str) -> DataFrame:
         return df.select(
             "original_filename", "reply_filename", "lag_ms",
@@ -258,9 +261,9 @@ def reply_definition_comparison(mail: DataFrame) -> DataFrame:
         )
 
     allpairs = (
-        tagged(thread_replies(mail), "in_thread")
+        tagged(thread_replies(rows), "in_thread")
         .unionByName(tagged(first_replies(reply_candidates(mail)), "in_first"))
-        .unionByName(tagged(word_replies(mail), "in_word"))
+        .unionByName(tagged(word_replies(rows), "in_word"))
     )
     return allpairs.groupBy("original_filename", "reply_filename").agg(
         F.max("lag_ms").alias("lag_ms"),

@@ -20,9 +20,9 @@ def approx_distinct_correspondents(mail: DataFrame) -> DataFrame:
     """Per address, the number of distinct other addresses it sent to or received from.
 
     Counted from distinct (address, other) pairs, deduplicated map-side and
-    then counted per address; the figure is exact, which is within any error
-    bound, and costs one shuffle of distinct pairs instead of a fixed-size
-    sketch buffer per address.
+    then counted per address, so repeated rows of one file change nothing.
+    The figure is exact, which is within any error bound, and costs one
+    shuffle of distinct pairs instead of a fixed-size sketch buffer per address.
     """
     e = mail.select("sender", F.explode("recipients").alias("recipient"))
     both = e.select(F.col("sender").alias("address"), F.col("recipient").alias("other")).unionByName(
@@ -33,15 +33,18 @@ def approx_distinct_correspondents(mail: DataFrame) -> DataFrame:
     return counted
 
 
-def approx_reply_lag_quantiles(mail: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_reply_lag_quantiles(mail: DataFrame, accuracy: int = 10_000, rows: DataFrame | None = None) -> DataFrame:
     """Median and tail lags per reply definition from mergeable quantile digests.
 
-    `accuracy` bounds the rank error at 1/accuracy of the row count.
+    `accuracy` bounds the rank error at 1/accuracy of the row count.  `rows`
+    may hold the records before reduction to one row per file, read directly
+    by the two definitions that are insensitive to repeated rows.
     """
+    rows = mail if rows is None else rows
     lags = (
-        thread_replies(mail).select(F.lit("thread").alias("definition"), "lag_ms")
+        thread_replies(rows).select(F.lit("thread").alias("definition"), "lag_ms")
         .unionByName(first_replies(reply_candidates(mail)).select(F.lit("first").alias("definition"), "lag_ms"))
-        .unionByName(word_replies(mail).select(F.lit("word").alias("definition"), "lag_ms"))
+        .unionByName(word_replies(rows).select(F.lit("word").alias("definition"), "lag_ms"))
     )
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     per_def = lags.groupBy("definition").agg(F.percentile_approx("lag_ms", qs, accuracy).alias("v"))

@@ -110,7 +110,7 @@ def thread_summary(spark, folder):
 
 
 def distinct_messages(spark, folder):
-    return archive.distinct_messages(stored_messages(spark, folder))
+    return archive.distinct_messages(stored_rows(spark, folder))
 
 
 # --- defects over stored records -------------------------------------------------
@@ -164,7 +164,7 @@ def fastest_word_replies(spark, folder, k: int = 5):
 
 
 def reply_definition_comparison(spark, folder):
-    return replies.reply_definition_comparison(stored_messages(spark, folder))
+    return replies.reply_definition_comparison(stored_messages(spark, folder), stored_rows(spark, folder))
 
 
 def reply_time_labels(spark, folder):
@@ -280,11 +280,11 @@ def word_count_report(spark, folder):
 
 
 def approx_distinct_correspondents(spark, folder):
-    return sketches.approx_distinct_correspondents(stored_messages(spark, folder))
+    return sketches.approx_distinct_correspondents(stored_rows(spark, folder))
 
 
 def approx_reply_lag_quantiles(spark, folder):
-    return sketches.approx_reply_lag_quantiles(stored_messages(spark, folder))
+    return sketches.approx_reply_lag_quantiles(stored_messages(spark, folder), rows=stored_rows(spark, folder))
 
 
 def approx_top_recipients(spark, folder, k: int = 100):
@@ -300,7 +300,7 @@ def conversation_chains(spark, folder):
 
 
 def correspondent_components(spark, folder):
-    return graph.correspondent_components(stored_messages(spark, folder))
+    return graph.correspondent_components(stored_rows(spark, folder))
 
 
 def correspondent_rank(spark, folder):

@@ -100,3 +100,18 @@ def test_lag_quantiles_rank_error(spark):
         lo = sum(1 for x in lags if x < v)
         hi = sum(1 for x in lags if x <= v)
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_jobs_reading_repeated_rows_match_one_row_per_file(spark):
+    folder = data_dir("odd")
+    mail = jobs.stored_messages(spark, folder)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(jobs.correspondent_components(spark, folder)) == rows(graph.correspondent_components(mail))
+    assert rows(jobs.approx_distinct_correspondents(spark, folder)) == rows(sketches.approx_distinct_correspondents(mail))
+    assert rows(jobs.conversation_chains(spark, folder)) == rows(graph.conversation_chains(mail))
+    got = {(r.definition, r.q): r.lag_ms for r in jobs.approx_reply_lag_quantiles(spark, folder).collect()}
+    want = {(r.definition, r.q): r.lag_ms for r in sketches.approx_reply_lag_quantiles(mail).collect()}
+    assert got == want
