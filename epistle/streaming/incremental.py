@@ -212,3 +212,33 @@ def read_thread_replies(spark: SparkSession, output: str) -> DataFrame:
     newest = touched.groupBy(*_KEYS).agg(F.max("batch_id").alias("batch_id"))
     pairs = read_batches(spark, _sub(output, "pairs"), _PAIR_SCHEMA)
     return pairs.join(newest, _KEYS + ["batch_id"], "left_semi").select("original_filename", "reply_filename", "lag_ms")
+
+
+def start_event_time_windows(
+    spark: SparkSession, landing: str, output: str, checkpoint: str,
+    watermark: str = "2 days", files_per_batch: int | None = None, once: bool = True,
+) -> StreamingQuery:
+    """Hourly messages and deliveries per sender with Spark's own event-time watermark.
+
+    A windowed streaming aggregate in append mode: a window is written to the
+    Parquet sink once the watermark (largest event time seen minus `watermark`)
+    passes its end, and rows whose window has already closed are dropped.  This
+    judges lateness by window end, where `start_hourly_windows` judges each
+    file by its own date; both keep state only for windows still open.
+    """
+    rec = _records(file_stream(spark, landing, files_per_batch)).where(F.col("date").isNotNull())
+    events = rec.select(
+        F.timestamp_millis("date").alias("sent"), "sender", F.size("recipients").cast("long").alias("deliveries")
+    )
+    windows = (
+        events.withWatermark("sent", watermark)
+        .groupBy(F.window("sent", "1 hour"), "sender")
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum("deliveries").alias("deliveries"))
+        .select(F.col("window.start").alias("window_start"), "sender", "messages", "deliveries")
+    )
+    writer = windows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, once).start(output)
+
+
+def read_event_time_windows(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(_WINDOW_SCHEMA).parquet(output)
