@@ -17,12 +17,28 @@ from pyspark.sql import types as T
 from epistle.schema import MAIL_FILE_SCHEMA
 
 
-def file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of archived files landing under `landing` (glob allowed)."""
-    reader = spark.readStream.schema(MAIL_FILE_SCHEMA).option("latestFirst", "false")
+def file_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, raw: bool = False
+) -> DataFrame:
+    """Streaming DataFrame of archived files landing under `landing` (glob allowed).
+
+    By default the landing files are Parquet files of the mail file schema.
+    With `raw=True` they are the message files themselves: each file is read
+    whole, only names ending in '.txt' are listed, and path, arrival time and
+    size come from the file's metadata.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
+    if not raw:
+        return reader.schema(MAIL_FILE_SCHEMA).parquet(landing)
+    text = reader.option("pathGlobFilter", "*.txt").text(landing, wholetext=True)
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_size").alias("length"),
+        F.col("value").alias("content"),
+    )
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

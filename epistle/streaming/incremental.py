@@ -102,7 +102,7 @@ def _window_batch(spark: SparkSession, output: str, watermark_ms: int):
 
 def start_hourly_windows(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    watermark_ms: int = WATERMARK_MS, files_per_batch: int | None = None, once: bool = True,
+    watermark_ms: int = WATERMARK_MS, files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Messages and deliveries per sender and UTC hour, dropping files that arrive too late.
 
@@ -110,7 +110,7 @@ def start_hourly_windows(
     files that arrived before it, minus `watermark_ms`.  A window is emitted
     once that watermark passes its end; files dropped as late are logged.
     """
-    rec = _records(file_stream(spark, landing, files_per_batch), keep=["modified"]).select(
+    rec = _records(file_stream(spark, landing, files_per_batch, raw), keep=["modified"]).select(
         F.col("filename").alias("path"), "modified", "date", "sender",
         F.size("recipients").cast("long").alias("deliveries"),
     )
@@ -190,7 +190,7 @@ def _reply_batch(spark: SparkSession, output: str, max_lag_ms: int):
 
 def start_thread_replies(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    max_lag_ms: int = THREAD_LAG_MS, files_per_batch: int | None = None, once: bool = True,
+    max_lag_ms: int = THREAD_LAG_MS, files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Detect thread-scan replies as records arrive, in any arrival order.
 
@@ -199,7 +199,7 @@ def start_thread_replies(
     involved, and appends the pairs of those groups as their newest version;
     an original arriving after its reply is therefore matched when it comes.
     """
-    rec = _records(file_stream(spark, landing, files_per_batch))
+    rec = _records(file_stream(spark, landing, files_per_batch, raw))
     writer = rec.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         _reply_batch(spark, output, max_lag_ms)
     )
@@ -216,7 +216,7 @@ def read_thread_replies(spark: SparkSession, output: str) -> DataFrame:
 
 def start_event_time_windows(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    watermark: str = "2 days", files_per_batch: int | None = None, once: bool = True,
+    watermark: str = "2 days", files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Hourly messages and deliveries per sender with Spark's own event-time watermark.
 
@@ -226,7 +226,7 @@ def start_event_time_windows(
     judges lateness by window end, where `start_hourly_windows` judges each
     file by its own date; both keep state only for windows still open.
     """
-    rec = _records(file_stream(spark, landing, files_per_batch)).where(F.col("date").isNotNull())
+    rec = _records(file_stream(spark, landing, files_per_batch, raw)).where(F.col("date").isNotNull())
     events = rec.select(
         F.timestamp_millis("date").alias("sent"), "sender", F.size("recipients").cast("long").alias("deliveries")
     )

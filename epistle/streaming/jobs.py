@@ -34,14 +34,15 @@ def _trigger(writer, once: bool):
 
 def start_incremental_ingest(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int | None = None, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Append the record of every arriving '.txt' file to the Parquet table at `table`.
 
     The file sink logs committed batches next to the data, so a restarted
-    query neither loses nor repeats a file.
+    query neither loses nor repeats a file.  `raw=True` reads the message files
+    themselves instead of Parquet files of archived files.
     """
-    records = _records(file_stream(spark, landing, files_per_batch)).select(*RECORD_COLUMNS)
+    records = _records(file_stream(spark, landing, files_per_batch, raw)).select(*RECORD_COLUMNS)
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, once).start(table)
 
@@ -59,14 +60,14 @@ _COUNT_SCHEMA = T.StructType(
 
 def start_daily_counts(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    files_per_batch: int | None = None, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Keep messages received per (name, day) current; late files simply add to their day.
 
     A stateful streaming aggregate; each batch's changed counts are written
     under its batch id and the latest count per key is the current value.
     """
-    received = _records(file_stream(spark, landing, files_per_batch)).select(
+    received = _records(file_stream(spark, landing, files_per_batch, raw)).select(
         F.explode("recipients").alias("name"), "day"
     )
     counts = received.groupBy("name", "day").agg(F.count(F.lit(1)).alias("n"))
@@ -94,10 +95,10 @@ _LEADER_SCHEMA = T.StructType(
 
 def start_leaders(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    files_per_batch: int | None = None, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Keep direct-message counts per recipient and broadcast counts per sender current."""
-    rec = _records(file_stream(spark, landing, files_per_batch))
+    rec = _records(file_stream(spark, landing, files_per_batch, raw))
     size = F.size("recipients")
     roles = rec.where(size > 0).select(
         F.when(size == 1, F.lit("direct")).otherwise(F.lit("broadcast")).alias("role"),
@@ -124,8 +125,8 @@ def read_leaders(spark: SparkSession, output: str) -> DataFrame:
 _LABEL_SCHEMA = T.StructType([T.StructField("defect", T.StringType()), T.StructField("files", T.LongType())])
 
 
-def _labelled(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
-    files = file_stream(spark, landing, files_per_batch).select(
+def _labelled(spark: SparkSession, landing: str, files_per_batch: int | None, raw: bool) -> DataFrame:
+    files = file_stream(spark, landing, files_per_batch, raw).select(
         "path", "content", structure_defects(header_block(F.col("content"))).alias("structure")
     )
     rec = _records(files, keep=["structure"])
@@ -134,10 +135,10 @@ def _labelled(spark: SparkSession, landing: str, files_per_batch: int | None) ->
 
 def start_defect_monitor(
     spark: SparkSession, landing: str, quarantine: str, counts: str, checkpoint: str,
-    files_per_batch: int | None = None, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Write each defective '.txt' file with its labels to `quarantine`; keep files per label current."""
-    labelled = _labelled(spark, landing, files_per_batch)
+    labelled = _labelled(spark, landing, files_per_batch, raw)
     q1 = _trigger(
         labelled.where(F.size("labels") > 0)
         .writeStream.format("parquet")
