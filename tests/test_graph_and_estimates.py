@@ -30,6 +30,7 @@ def union_find(edges):
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
+    # Made-up graph: a long chain, a star and a two-way pair.
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
     star = [("hub", f"s{i}") for i in range(30)]
     edges = chain + star + [("x", "y"), ("y", "x")]

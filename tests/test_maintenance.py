@@ -61,6 +61,7 @@ def test_reconciliation_statuses(spark):
     folder = data_dir("sf0.001")
     stored = jobs.stored_messages(spark, folder)
     extracted = jobs.extract_mail_records(spark, folder)
+    # Deliberately altered copies of three records, made up for the test.
     changed = extracted.limit(3).withColumn("sender", extracted.sender.substr(2, 100))
     mixed = stored.unionByName(changed)
     got = {r.filename: r.status for r in maintenance.record_dump_reconciliation(mixed, jobs.archived_files(spark, folder)).collect()}

@@ -23,7 +23,7 @@ def triples(df):
     return {(r.original_filename, r.reply_filename, r.lag_ms) for r in df.collect()}
 
 
-# The small conversation used by the original tests; times are milliseconds.
+# A small made-up conversation between invented people; times are milliseconds.
 ORIGINAL = rec("original", "bob", ["alice", "darren"], 5, "first")
 NONREPLY = rec("nonreply", "corey", ["bob"], 7, "first")
 REPLY = rec("reply", "alice", ["bob"], 9, "first")
@@ -107,6 +107,7 @@ def test_two_originals_and_repeated_replier(spark):
 
 
 def random_mail(seed, n=160):
+    # Made-up mail: invented addresses, subjects and times.
     rnd = random.Random(seed)
     people = ["ann@x.com", "Ann@x.com", "bo@x.com", "cy@x.com", '"Dee, D" <dee@x.com>']
     subjects = ["plan", "Re: plan", "RE: re: plan", "Fw: plan", "", " ", "plan b", "Re: plan b", "b plan"]

@@ -7,6 +7,7 @@ from epistle.operators import replies
 from reply_models import first_pairs, thread_pairs, word_pairs
 from test_replies import frame, rec, triples
 
+# Made-up addresses and subjects for generated mail.
 PEOPLE = ["a@x", "A@x", "b@x", "c@x"]
 SUBJECTS = ["s", "Re: s", "re:RE: s", "Fw: s", "", "s t", "t s"]
 MINUTE = 60_000

@@ -1,4 +1,7 @@
-"""Traffic counts and leaders on small made-up record tables, including ties and empty input."""
+"""Traffic counts and leaders on small made-up record tables, including ties and empty input.
+
+All addresses and records here are invented for the tests.
+"""
 
 from epistle.operators import replies, traffic
 from test_replies import frame, rec, triples

@@ -4,6 +4,7 @@ from collections import Counter
 
 from epistle.operators import words
 
+# Made-up texts with odd spacing and line ends.
 TEXTS = [
     ("a.txt", "the cat  sat\r\n\r\n  The the, cat\tdog \nI I\n"),
     ("b.txt", "I saw the\rthe end"),
