@@ -68,3 +68,25 @@ def late_file_arrivals(files: DataFrame, threshold_ms: int = DAY_MS) -> DataFram
     return dated.where(F.col("date").isNotNull()).select("path", "date", "modified", delay.alias("delay_ms")).where(
         (F.col("delay_ms") > threshold_ms) | (F.col("delay_ms") < 0)
     )
+
+
+def mailbox_folder_traffic(mail: DataFrame) -> DataFrame:
+    """Per (mailbox, folder) of filenames root/mailbox/folder/name: messages, copies filed elsewhere, share.
+
+    A message counts as a copy when another filename holds the same sender,
+    date, subject and recipient set.  Group sizes are a map-side-combined
+    aggregate joined back on a string key (nulls encoded, so they match), and
+    a group of thousands of copies is split by adaptive skew handling.
+    """
+    parts = F.split("filename", "/")
+    key = F.to_json(F.struct("sender", "date", "subject", F.array_sort(F.array_distinct("recipients")).alias("r")))
+    keyed = mail.select(
+        F.get(parts, 1).alias("mailbox"), F.get(parts, 2).alias("folder"), key.alias("key")
+    )
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        keyed.join(sizes, "key")
+        .groupBy("mailbox", "folder")
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum((F.col("n") > 1).cast("long")).alias("copies"))
+        .select("mailbox", "folder", "messages", "copies", (F.col("copies") / F.col("messages")).alias("share"))
+    )

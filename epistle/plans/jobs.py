@@ -347,3 +347,7 @@ def broadcast_sender_profiles(spark, folder):
 
 def reply_rates(spark, folder):
     return replies.reply_rates(stored_messages(spark, folder))
+
+
+def mailbox_folder_traffic(spark, folder):
+    return archive.mailbox_folder_traffic(stored_messages(spark, folder))
