@@ -111,7 +111,9 @@ def correspondent_rank(
 
     Runs power iterations until the summed absolute change falls below `tol`.
     The node table is broadcast into the edge join only while it is at most
-    BROADCAST_NODE_LIMIT rows; beyond that the join shuffles.
+    BROADCAST_NODE_LIMIT rows; beyond that the join shuffles.  Every round is
+    checkpointed: a round reads the previous scores twice (contributions and
+    change), so without cutting the lineage its plan would double each round.
     """
     checkpoint_dir(mail.sparkSession)
     e = mail.select(F.col("sender").alias("src"), F.explode("recipients").alias("dst"))
