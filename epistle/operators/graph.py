@@ -156,3 +156,41 @@ def correspondent_rank(
         if stats["delta"] < tol:
             break
     return ranks.select("address", "score")
+
+
+def reply_chain_depth(mail: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Per conversation: messages, the longest chain of thread-scan replies, and its time span.
+
+    Reply links always go forward in time, so they form a DAG.  The depth of a
+    message (links on the longest chain ending at it) is found by rounds of a
+    join and a grouped maximum, one round per link of the longest chain, each
+    round checkpointed.  Conversations are the components of
+    `conversation_chains`.
+    """
+    checkpoint_dir(mail.sparkSession)
+    pairs = thread_replies(mail).select(F.col("original_filename").alias("src"), F.col("reply_filename").alias("dst"))
+    links = pairs.distinct().checkpoint()
+    nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
+    depth = nodes.withColumn("depth", F.lit(0)).checkpoint()
+    for _ in range(max_rounds):
+        reach = links.join(depth.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            (F.max("depth") + 1).alias("reached")
+        )
+        nxt = depth.join(reach, "node", "left").select(
+            "node", F.greatest("depth", F.coalesce("reached", F.lit(0))).alias("depth"), F.col("depth").alias("was")
+        ).checkpoint()
+        changed = nxt.where(F.col("depth") != F.col("was")).limit(1).count()
+        depth = nxt.drop("was")
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError("reply chains are longer than max_rounds")
+    groups = connected_components(links.select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    dates = mail.select(F.col("filename").alias("node"), "date")
+    per_node = groups.join(depth, "node").join(dates, "node", "left")
+    return per_node.groupBy(F.col("component").alias("conversation")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max("depth").cast("long").alias("depth"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )

@@ -351,3 +351,7 @@ def reply_rates(spark, folder):
 
 def mailbox_folder_traffic(spark, folder):
     return archive.mailbox_folder_traffic(stored_messages(spark, folder))
+
+
+def reply_chain_depth(spark, folder):
+    return graph.reply_chain_depth(stored_messages(spark, folder))

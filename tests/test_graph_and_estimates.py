@@ -116,3 +116,34 @@ def test_jobs_reading_repeated_rows_match_one_row_per_file(spark):
     got = {(r.definition, r.q): r.lag_ms for r in jobs.approx_reply_lag_quantiles(spark, folder).collect()}
     want = {(r.definition, r.q): r.lag_ms for r in sketches.approx_reply_lag_quantiles(mail).collect()}
     assert got == want
+
+
+def test_reply_chain_depth_matches_longest_paths(spark):
+    from functools import lru_cache
+
+    from epistle.operators import replies
+
+    mail = jobs.stored_messages(spark, data_dir("sf0.01"))
+    links = {(r.original_filename, r.reply_filename) for r in replies.thread_replies(mail).collect()}
+    parents = defaultdict(set)
+    for a, b in links:
+        parents[b].add(a)
+
+    @lru_cache(maxsize=None)
+    def depth(node):
+        return max((depth(p) + 1 for p in parents[node]), default=0)
+
+    comps = union_find(links)
+    dates = {r.filename: r.date for r in mail.select("filename", "date").collect()}
+    want = defaultdict(lambda: [0, 0, None, None])
+    for node, (root, _) in comps.items():
+        w = want[root]
+        w[0] += 1
+        w[1] = max(w[1], depth(node))
+        d = dates.get(node)
+        if d is not None:
+            w[2] = d if w[2] is None else min(w[2], d)
+            w[3] = d if w[3] is None else max(w[3], d)
+    got = {r.conversation: [r.messages, r.depth, r.first_date, r.last_date] for r in graph.reply_chain_depth(mail).collect()}
+    assert got == dict(want)
+    assert max(v[1] for v in got.values()) >= 2
