@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epistle.functions.headers import utc_datetime
 from epistle.functions.text import duration_text, instant_text, subject_words, thread_key, words_contained
 from epistle.operators.traffic import delivery_edges
 
@@ -288,31 +289,14 @@ def reply_time_labels(mail: DataFrame) -> DataFrame:
 def reply_response_times(mail: DataFrame) -> DataFrame:
     """Per replier under the thread scan: replies, lower median lag and largest lag.
 
-    The lags are first counted per distinct value (a map-side aggregate); the
-    lag cap bounds how many distinct values one replier can have, so the
-    running count that locates the median works on bounded groups.
+    Exact order statistics from `positional_quantiles`: the lag cap bounds how
+    many distinct lag values one replier can have, so no group grows with the
+    archive.
     """
-    pairs = thread_replies(mail)
-    hist = pairs.groupBy("reply_sender", "lag_ms").agg(F.count(F.lit(1)).alias("c"))
-    w_all = Window.partitionBy("reply_sender")
-    w_run = w_all.orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        "reply_sender", "lag_ms",
-        F.sum("c").over(w_run).alias("upto"),
-        F.sum("c").over(w_all).alias("replies"),
-        F.max("lag_ms").over(w_all).alias("max_lag_ms"),
-    )
-    median_pos = F.ceil(F.col("replies") / 2)
-    return (
-        ranked.where(F.col("upto") >= median_pos)
-        .groupBy("reply_sender")
-        .agg(
-            F.first("replies").alias("replies"),
-            F.min("lag_ms").alias("median_lag_ms"),
-            F.first("max_lag_ms").alias("max_lag_ms"),
-        )
-        .select(F.col("reply_sender"), F.col("replies").cast("long"), "median_lag_ms", "max_lag_ms")
+    q = positional_quantiles(
+        thread_replies(mail), ["reply_sender"], "lag_ms", {"median_lag_ms": (1, 2), "max_lag_ms": (1, 1)}
     )
+    return q.select("reply_sender", F.col("n").alias("replies"), "median_lag_ms", "max_lag_ms")
 
 
 def unanswered_messages(mail: DataFrame) -> DataFrame:
@@ -358,3 +342,38 @@ def reply_rates(mail: DataFrame) -> DataFrame:
         F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
         (F.coalesce("answered", F.lit(0)) / F.col("received")).alias("rate"),
     )
+
+
+def positional_quantiles(
+    df: DataFrame, keys: list[str], value: str, fractions: dict[str, tuple[int, int]]
+) -> DataFrame:
+    """Per group: row count `n` and, per named fraction a/b, the value at position ceil(n*a/b) ascending.
+
+    Values are first counted per distinct value (an aggregate that combines
+    map-side); the running count over those few rows per group then locates
+    each position.  Positions use integer arithmetic, so they are exact.
+    """
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(*keys, value, F.sum("_c").over(running).alias("_upto"), F.sum("_c").over(whole).alias("_n"))
+    picks = [
+        F.min(F.when(F.col("_upto") >= F.floor((F.col("_n") * a + (b - 1)) / b), F.col(value))).alias(name)
+        for name, (a, b) in fractions.items()
+    ]
+    return ranked.groupBy(*keys).agg(F.first("_n").cast("long").alias("n"), *picks)
+
+
+def reply_lag_by_hour(mail: DataFrame) -> DataFrame:
+    """Thread-scan reply lags by UTC weekday (1 = Monday) and hour of the original: count, median, 90th percentile.
+
+    Lags are exact order statistics: the lower median (position ceil(n/2))
+    and the value at position ceil(9n/10).
+    """
+    pairs = scan_thread_pairs(with_context(thread_edges(mail)))
+    t = utc_datetime(F.col("original_date"))
+    lags = pairs.select(
+        (F.weekday(t) + 1).alias("weekday"), F.hour(t).alias("hour"), "lag_ms"
+    )
+    q = positional_quantiles(lags, ["weekday", "hour"], "lag_ms", {"median_lag_ms": (1, 2), "p90_lag_ms": (9, 10)})
+    return q.select("weekday", "hour", F.col("n").alias("replies"), "median_lag_ms", "p90_lag_ms")

@@ -355,3 +355,7 @@ def mailbox_folder_traffic(spark, folder):
 
 def reply_chain_depth(spark, folder):
     return graph.reply_chain_depth(stored_messages(spark, folder))
+
+
+def reply_lag_by_hour(spark, folder):
+    return replies.reply_lag_by_hour(stored_rows(spark, folder))
