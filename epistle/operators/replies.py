@@ -377,3 +377,20 @@ def reply_lag_by_hour(mail: DataFrame) -> DataFrame:
     )
     q = positional_quantiles(lags, ["weekday", "hour"], "lag_ms", {"median_lag_ms": (1, 2), "p90_lag_ms": (9, 10)})
     return q.select("weekday", "hour", F.col("n").alias("replies"), "median_lag_ms", "p90_lag_ms")
+
+
+def inbox_backlog(mail: DataFrame) -> DataFrame:
+    """Per recipient and day: messages received, and how many of them the recipient never answered.
+
+    Answered means the recipient sent a thread-scan reply to the message.  One
+    anti-join on (message, person) and one grouped count; a null day is its own group.
+    """
+    received = mail.select("filename", F.explode("recipients").alias("name"), "day")
+    answered = thread_replies(mail).select(
+        F.col("original_filename").alias("filename"), F.col("reply_sender").alias("name")
+    ).distinct()
+    flagged = received.join(answered.withColumn("answered", F.lit(1)), ["filename", "name"], "left")
+    return flagged.groupBy("name", "day").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.sum(F.when(F.col("answered").isNull(), 1).otherwise(0)).cast("long").alias("unanswered"),
+    )

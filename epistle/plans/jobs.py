@@ -359,3 +359,7 @@ def reply_chain_depth(spark, folder):
 
 def reply_lag_by_hour(spark, folder):
     return replies.reply_lag_by_hour(stored_rows(spark, folder))
+
+
+def inbox_backlog(spark, folder):
+    return replies.inbox_backlog(stored_messages(spark, folder))
