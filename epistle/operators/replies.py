@@ -394,3 +394,22 @@ def inbox_backlog(mail: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("received"),
         F.sum(F.when(F.col("answered").isNull(), 1).otherwise(0)).cast("long").alias("unanswered"),
     )
+
+
+def sender_reply_reciprocity(mail: DataFrame) -> DataFrame:
+    """Per pair of different people (person_a < person_b): thread-scan replies each way and mean lag each way.
+
+    `a_replies` counts replies sent by person_a to person_b, `b_replies` the
+    reverse; mean lags are null for a direction without replies.  One grouped
+    aggregate over the unordered pair, combined map-side.
+    """
+    pairs = thread_replies(mail).where(F.col("reply_sender") != F.col("original_sender"))
+    lo = F.least("reply_sender", "original_sender")
+    by_a = F.col("reply_sender") == lo
+    grouped = pairs.groupBy(lo.alias("person_a"), F.greatest("reply_sender", "original_sender").alias("person_b"))
+    return grouped.agg(
+        F.sum(by_a.cast("long")).alias("a_replies"),
+        F.sum((~by_a).cast("long")).alias("b_replies"),
+        F.avg(F.when(by_a, F.col("lag_ms"))).alias("a_mean_lag_ms"),
+        F.avg(F.when(~by_a, F.col("lag_ms"))).alias("b_mean_lag_ms"),
+    )

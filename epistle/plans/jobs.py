@@ -363,3 +363,7 @@ def reply_lag_by_hour(spark, folder):
 
 def inbox_backlog(spark, folder):
     return replies.inbox_backlog(stored_messages(spark, folder))
+
+
+def sender_reply_reciprocity(spark, folder):
+    return replies.sender_reply_reciprocity(stored_rows(spark, folder))
