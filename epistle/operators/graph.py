@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epistle.operators.replies import thread_replies
+from epistle.functions.text import thread_key
+from epistle.operators.replies import thread_replies, word_replies
 from epistle.operators.traffic import correspondent_pairs
 from epistle.session import checkpoint_dir
 
@@ -194,3 +195,21 @@ def reply_chain_depth(mail: DataFrame, max_rounds: int = 1000) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def subject_drift(mail: DataFrame) -> DataFrame:
+    """Per conversation linked by word-subset replies: messages, distinct thread keys, the most common key.
+
+    Word-subset replies may change the subject ('x' answered as 'Fw: x'), so a
+    conversation can span several thread keys.  The most common key is an
+    arg-max aggregate (ties to the smallest key); no group is gathered.
+    """
+    links = word_replies(mail).select(F.col("original_filename").alias("u"), F.col("reply_filename").alias("v"))
+    groups = connected_components(links)
+    keys = mail.select(F.col("filename").alias("node"), thread_key(F.col("subject")).alias("thread"))
+    per_key = groups.join(keys, "node").groupBy("component", "thread").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy(F.col("component").alias("conversation")).agg(
+        F.sum("n").alias("messages"),
+        F.count(F.lit(1)).alias("thread_keys"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("thread"))).alias("top"),
+    ).select("conversation", "messages", "thread_keys", F.col("top.thread").alias("main_thread"))

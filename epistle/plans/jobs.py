@@ -367,3 +367,7 @@ def inbox_backlog(spark, folder):
 
 def sender_reply_reciprocity(spark, folder):
     return replies.sender_reply_reciprocity(stored_rows(spark, folder))
+
+
+def subject_drift(spark, folder):
+    return graph.subject_drift(stored_messages(spark, folder))

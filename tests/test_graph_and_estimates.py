@@ -147,3 +147,23 @@ def test_reply_chain_depth_matches_longest_paths(spark):
     got = {r.conversation: [r.messages, r.depth, r.first_date, r.last_date] for r in graph.reply_chain_depth(mail).collect()}
     assert got == dict(want)
     assert max(v[1] for v in got.values()) >= 2
+
+
+def test_subject_drift_matches_union_find(spark):
+    import re
+    from collections import Counter
+
+    from epistle.operators import replies
+
+    mail = jobs.stored_messages(spark, data_dir("sf0.01"))
+    links = {(r.original_filename, r.reply_filename) for r in replies.word_replies(mail).collect()}
+    comps = union_find(links)
+    threads = {r.filename: re.sub(r"^(?:[Rr][Ee]:\s*)+", "", r.subject) for r in mail.select("filename", "subject").collect()}
+    want = {}
+    for root in {c for c, _ in comps.values()}:
+        counts = Counter(threads[n] for n, (c, _) in comps.items() if c == root)
+        top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[0][0]
+        want[root] = (sum(counts.values()), len(counts), top)
+    got = {r.conversation: (r.messages, r.thread_keys, r.main_thread) for r in graph.subject_drift(mail).collect()}
+    assert got == want
+    assert max(v[1] for v in got.values()) >= 2
