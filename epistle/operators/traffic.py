@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epistle.functions.headers import day_in_zone
+from epistle.functions.headers import day_in_zone, utc_datetime
 from epistle.functions.text import thread_key
 
 
@@ -200,3 +200,30 @@ def thread_summary(mail: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("participants"))
     )
     return stats.join(people, "thread").select("thread", "messages", "participants", "first_date", "last_date")
+
+
+def weekly_broadcast_share(mail: DataFrame) -> DataFrame:
+    """Per ISO week (Monday, UTC) of dated messages: messages, broadcasts, their share, the top broadcaster.
+
+    The week start is date arithmetic on the UTC day, so the session time zone
+    never enters.  The top broadcaster (ties to the smallest name) is an
+    arg-max aggregate; weeks without broadcasts have a null top.
+    """
+    day = utc_datetime(F.col("date")).cast("date")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    m = mail.where(F.col("date").isNotNull()).select(
+        monday.cast("string").alias("week"), "sender", (F.size("recipients") > 1).alias("broadcast")
+    )
+    totals = m.groupBy("week").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(F.col("broadcast").cast("long")).alias("broadcasts")
+    )
+    per_sender = m.where("broadcast").groupBy("week", "sender").agg(F.count(F.lit(1)).alias("n"))
+    top = per_sender.groupBy("week").agg(F.min(F.struct((-F.col("n")).alias("neg"), "sender")).alias("t"))
+    return totals.join(top, "week", "left").select(
+        "week",
+        "messages",
+        "broadcasts",
+        (F.col("broadcasts") / F.col("messages")).alias("share"),
+        F.col("t.sender").alias("top_broadcaster"),
+        (-F.col("t.neg")).alias("top_broadcasts"),
+    )

@@ -371,3 +371,7 @@ def sender_reply_reciprocity(spark, folder):
 
 def subject_drift(spark, folder):
     return graph.subject_drift(stored_messages(spark, folder))
+
+
+def weekly_broadcast_share(spark, folder):
+    return traffic.weekly_broadcast_share(stored_messages(spark, folder))
