@@ -90,3 +90,23 @@ def mailbox_folder_traffic(mail: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("messages"), F.sum((F.col("n") > 1).cast("long")).alias("copies"))
         .select("mailbox", "folder", "messages", "copies", (F.col("copies") / F.col("messages")).alias("share"))
     )
+
+
+def late_arrival_by_folder(files: DataFrame, threshold_ms: int = DAY_MS, accuracy: int = 10_000) -> DataFrame:
+    """Per (mailbox, folder): dated '.txt' files, those arriving more than threshold_ms late, median delay.
+
+    The delay is arrival time minus the Date header.  The median comes from a
+    mergeable quantile digest (rank error at most 1/accuracy of the count), so
+    no folder's delays are gathered in one place.
+    """
+    parts = F.split("path", "/")
+    date = parse_date(header_value(unfold(header_block(F.col("content"))), "date"))["ms"]
+    dated = files.where(F.col("path").endswith(MESSAGE_SUFFIX)).select(
+        F.get(parts, 1).alias("mailbox"), F.get(parts, 2).alias("folder"),
+        (F.unix_millis("modified") - date).alias("delay_ms"),
+    ).where(F.col("delay_ms").isNotNull())
+    return dated.groupBy("mailbox", "folder").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum((F.col("delay_ms") > threshold_ms).cast("long")).alias("late_files"),
+        F.percentile_approx("delay_ms", 0.5, accuracy).alias("median_delay_ms"),
+    )

@@ -375,3 +375,7 @@ def subject_drift(spark, folder):
 
 def weekly_broadcast_share(spark, folder):
     return traffic.weekly_broadcast_share(stored_messages(spark, folder))
+
+
+def late_arrival_by_folder(spark, folder, threshold_ms: int = archive.DAY_MS):
+    return archive.late_arrival_by_folder(spread(archived_files(spark, folder)), threshold_ms)

@@ -144,3 +144,28 @@ def test_scan_raw_folder(spark, tmp_path):
     assert rows[0].content == MESSAGES["plain.txt"]
     rec = extract.extract_mail(scan_message_files(spark, str(tmp_path))).first()
     assert rec.sender == "ana@example.com"
+
+
+def test_late_arrival_by_folder(spark):
+    from collections import defaultdict
+
+    from epistle.plans import jobs as plan_jobs
+
+    folder = data_dir("sf0.01")
+    delays = defaultdict(list)
+    for r in read_mail_files(spark, f"{folder}/mail_files.parquet").collect():
+        if not r.path.endswith(".txt"):
+            continue
+        ms = model.extract(r.path, r.content)["date"]
+        if ms is not None:
+            parts = r.path.split("/")
+            delays[(parts[1], parts[2])].append(int(r.modified.timestamp() * 1000) - ms)
+    got = {(r.mailbox, r.folder): r for r in plan_jobs.late_arrival_by_folder(spark, folder).collect()}
+    assert set(got) == set(delays)
+    for key, ds in delays.items():
+        row = got[key]
+        assert row.files == len(ds)
+        assert row.late_files == sum(1 for d in ds if d > 86_400_000)
+        below = sum(1 for d in ds if d < row.median_delay_ms)
+        upto = sum(1 for d in ds if d <= row.median_delay_ms)
+        assert below - 0.01 * len(ds) <= 0.5 * len(ds) <= upto + 0.01 * len(ds) + 1
