@@ -12,6 +12,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,6 @@ from epistle.llm.pieces import MARKER, spaced_parts
 
 UNKNOWN_PENALTY = 10.0  # below the least likely piece, for a character that no piece covers
 CACHE_ENTRIES = 800_000  # per worker process
-LONGEST_REMEMBERED = 64  # characters
 
 
 @dataclass
@@ -114,7 +114,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary, trie: Trie | None = None):
         self.vocabulary = vocabulary
         trie = trie or self.trie_of(vocabulary)
-        self.steps = trie.base.tolist(), trie.check.tolist(), trie.piece.tolist()  # lists are faster to index
+        self.steps = trie.base, trie.check, trie.piece
         self.least = min((s for s in vocabulary.scores if s is not None), default=0.0) - UNKNOWN_PENALTY
         self.known: dict[str, bytes] = {}
         self.longest = max((len(p.encode()) for p in vocabulary.pieces), default=0)
@@ -165,28 +165,83 @@ class Codec:
             n = at
         return ids[::-1]
 
+    def best_pieces_of_many(self, texts: list[str]) -> list[list[int]]:
+        """`best_pieces` of each of many short texts, all walking the trie at once, one byte column after another."""
+        raws = [t.encode() for t in texts]
+        sizes = np.array([len(r) for r in raws])
+        n, width = len(raws), int(sizes.max())
+        raw = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in raws), np.uint8).reshape(n, width)
+        base, check, piece = (np.frombuffer(x, np.int32) for x in self.steps)
+        scores = np.array([-np.inf if s is None else s for s in self.vocabulary.scores] + [-np.inf])
+        best, back = np.full((n, width + 4), -np.inf), np.zeros((2, n, width + 4), np.int32)
+        best[:, 0] = 0
+        for at in range(width):
+            lead = raw[:, at]
+            rows = np.flatnonzero((sizes > at) & (lead & 0xC0 != 0x80))
+            after = at + 1 + (lead >= 0xC0).astype(int) + (lead >= 0xE0) + (lead >= 0xF0)
+            bare = np.zeros(n, bool)
+            bare[rows] = True
+            state = np.zeros(len(rows), np.int32)
+            for end in range(at + 1, min(at + self.longest, width) + 1):
+                step = base[state] + raw[rows, end - 1]
+                on = (check[step] == state) & (sizes[rows] >= end)
+                rows, state = rows[on], step[on]
+                if not len(rows):
+                    break
+                found = piece[state]
+                bare[rows[(found >= 0) & (after[rows] == end)]] = False
+                score = best[rows, at] + scores[found]
+                better = score > best[rows, end]
+                to = rows[better]
+                best[to, end], back[0, to, end], back[1, to, end] = score[better], at, found[better]
+            rows = np.flatnonzero(bare)
+            to, score = after[rows], best[rows, at] + self.least
+            better = score > best[rows, to]
+            rows, to = rows[better], to[better]
+            best[rows, to], back[0, rows, to], back[1, rows, to] = score[better], at, -1
+        out = []
+        for one, end, starts, pieces in zip(raws, sizes.tolist(), back[0].tolist(), back[1].tolist()):
+            ids: list[int] = []
+            while end:
+                at, found = starts[end], pieces[end]
+                ids.extend([found] if found >= 0 else reversed(self._spell(one[at:end])))
+                end = at
+            out.append(ids[::-1])
+        return out
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode the short ones of new parts together and remember them."""
+        new = sorted((p for p in parts if len(p) <= 32 and MARKER not in p and p not in self.known), key=len)
+        if len(self.known) + len(new) > CACHE_ENTRIES:
+            self.known.clear()
+            new = sorted((p for p in parts if len(p) <= 32 and MARKER not in p), key=len)
+        for i in range(0, len(new), 4000):
+            some = new[i : i + 4000]
+            for part, ids in zip(some, self.best_pieces_of_many([p.replace(" ", MARKER) for p in some])):
+                self.known[part] = array("i", ids).tobytes()
+
     def _encode_part(self, part: str) -> bytes:
         ids: list[int] = []
         for i, stretch in enumerate(part.split(MARKER)):  # a marker in the text itself is no space
             if i:
                 ids += self._spell(MARKER.encode())
             ids += self.best_pieces(stretch.replace(" ", MARKER))
-        packed = array("i", ids).tobytes()
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self.known) >= CACHE_ENTRIES:
-                self.known.clear()
-            self.known[part] = packed
-        return packed
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids of the whole text as packed 32-bit integers."""
+        return self.encode_all([text or ""])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """`encode` of each text; new words of all texts are looked up together."""
+        cut = [spaced_parts(t) for t in texts]
+        self.learn(set(chain.from_iterable(cut)).difference(self.known))
         known, encode = self.known, self._encode_part
-        return b"".join([known.get(part) or encode(part) for part in spaced_parts(text or "")])
+        return [b"".join([known.get(part) or encode(part) for part in parts]) for parts in cut]
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that form no character become U+FFFD."""
-        spelled = self.spelled
-        return b"".join([spelled[i] for i in memoryview(ids).cast("i")]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.spelled.__getitem__, memoryview(ids).cast("i"))).decode("utf-8", "replace")[1:]
 
 
 _codecs: dict[str, Codec] = {}  # of this worker process, by broadcast
@@ -211,7 +266,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ke
             for at in range(0, len(batch), 1000):  # ids take more room than texts
                 keys, texts = (c.slice(at, 1000) for c in batch.columns)
                 bodies = [t.as_py() or "" for t in texts]
-                packed = [codec.encode(t) for t in bodies]
+                packed = codec.encode_all(bodies)
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 same = [codec.decode(p) == t for p, t in zip(packed, bodies)]

@@ -28,6 +28,8 @@ def test_best_cut_equals_brute_force():
         ids = codec.best_pieces(text)
         total = sum(scores[i] if i else min(scores[1:]) - UNKNOWN_PENALTY for i in ids)
         assert abs(total - best(0)) < 1e-9
+        short = [text, text[:4], "b", "éé"]
+        assert codec.best_pieces_of_many(short) == [codec.best_pieces(t) for t in short]
 
 
 def test_every_text_comes_back(spark):
