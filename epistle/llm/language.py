@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epistle.llm.storage import stored
 
@@ -198,12 +199,12 @@ def train(
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 codes, times = np.unique(_sequences(_codes(_padded(body.as_py())), ORDER), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(codes)), pa.array(codes.view(np.int64)), pa.array(times)], ["lang", "code", "n"]
-                )
+                columns = [pa.array([name] * len(codes)), pa.array(codes.view(np.int64)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 
-    counted = drawn.where(~spare).mapInArrow(tally, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    table = counted.toPandas().sort_values("code")
+    counted = drawn.where(~spare).mapInArrow(tally, "lang string, code long, n long")
+    table = counted.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    table = table.toPandas().sort_values("code")
     languages = sorted(table["lang"].unique())
     if not languages:  # so few rows that all would have been spared
         return None
@@ -236,10 +237,11 @@ def identify(docs: DataFrame, model: CharacterModels | None, text: str = "text",
                 found = (x.tolist() for x in models.predict([texts[i] for i in known]))
                 for i, best, p, lowest, far in zip(known, *found):
                     names[i], score[i], entropy[i], rejected[i] = models.languages[best], p, lowest, far
-            columns = [batch.column(0), pa.array(names), pa.array(score), pa.array(entropy, pa.float64()), pa.array(rejected)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "lang_pred", "score", "cross_entropy", "rejected"])
+            found = [pa.array(names), pa.array(score), pa.array(entropy, pa.float64()), pa.array(rejected)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], out.names)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    out = f"key {kind}, lang_pred string, score double, cross_entropy double, rejected boolean"
+    out = T.StructType([rows.schema["key"]])  # any type of key, also a whole row
+    for name, kind in (("lang_pred", "string"), ("score", "double"), ("cross_entropy", "double"), ("rejected", "boolean")):
+        out = out.add(name, kind)
     return rows.mapInArrow(run, out).withColumnRenamed("key", key)

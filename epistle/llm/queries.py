@@ -10,8 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistle.llm.language import identify, train
+from epistle.llm.leaks import benchmark_leaks
 from epistle.llm.near_copies import near_copy_groups
+from epistle.llm.repeated_lines import without_repeated_lines
 from epistle.llm.token_counts import count_tokens
+from epistle.llm.unigram import Vocabulary, encode_texts
 
 CONTEXT_TOKENS = 4096
 
@@ -25,6 +29,14 @@ def piece_model(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by models that a quarter of the documents (`held_out`) never taught."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = identify(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a model context of 4,096 tokens."""
     counts = count_tokens(_table(spark, folder, "documents"), piece_model())
@@ -34,3 +46,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies (four-word shingles, four bits)."""
     return near_copy_groups(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items stand in which documents; one row per document and item found."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of lines that stand in an earlier document or place."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as unigram pieces of the SentencePiece vocabulary, decoded again as a check."""
+    return encode_texts(_table(spark, folder, "documents"), Vocabulary.read(piece_model()))
