@@ -33,17 +33,26 @@ def _normal(edges: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_anew(rows: DataFrame, key: str) -> DataFrame:
+    """Rows in no order of `key`, so that a join on it shuffles both sides and can split a hub's rows.
+
+    Rows that an aggregate has left partitioned by the join key are joined in
+    place, and adaptive execution then has to leave a skewed key in one task.
+    """
+    return rows.repartition(F.hash(F.col(key), F.lit("dealt")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
     nb = _both_ways(edges)
-    low = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    low = _dealt_anew(nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "u")
     return _normal(nb.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are re-linked to the smallest of them."""
     nb = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = nb.groupBy("u").agg(F.min("v").alias("m"))
+    low = _dealt_anew(nb.groupBy("u").agg(F.min("v").alias("m")), "u")
     linked = nb.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         low.select("u", F.col("m").alias("v"))
     )
@@ -64,13 +73,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component, size) for every node on an edge; component is the smallest node.
 
-    `edges` has columns u and v (undirected).  Alternating large-star and
+    `edges` has columns u and v (undirected) of one type that can be ordered.  Alternating large-star and
     small-star rounds shrink every component to a star around its minimum in
     O(log^2 n) rounds; a hub with millions of neighbours is a grouped minimum
     plus a join keyed by the hub, which adaptive execution splits.
     """
     checkpoint_dir(edges.sparkSession)
-    current = _normal(edges.select(F.col("u").cast("string"), F.col("v").cast("string"))).checkpoint()
+    current = _normal(edges.select("u", "v")).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
@@ -80,7 +89,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))
     leaves = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     labels = roots.unionByName(leaves).distinct()
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _dealt_anew(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
