@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from epistle.llm.language import identify, train
 from epistle.llm.leaks import benchmark_leaks
+from epistle.llm.licenses import find_licenses
+from epistle.llm.main_text import extract_main_text
 from epistle.llm.near_copies import near_copy_groups
+from epistle.llm.neighbours import nearest
+from epistle.llm.repeated_bytes import remove_repeated_bytes
 from epistle.llm.repeated_lines import without_repeated_lines
 from epistle.llm.token_counts import count_tokens
 from epistle.llm.unigram import Vocabulary, encode_texts
@@ -62,3 +66,24 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as unigram pieces of the SentencePiece vocabulary, decoded again as a check."""
     return encode_texts(_table(spark, folder, "documents"), Vocabulary.read(piece_model()))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licence notices and headers stand in which documents; one row per document and licence found."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once; the rest as a digest."""
+    return remove_repeated_bytes(_table(spark, folder, "documents"), span=200).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(_table(spark, folder, "pages"))
