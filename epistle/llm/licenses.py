@@ -39,8 +39,8 @@ TEMPLATES = [
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "GNU General Public License, version 2."),
+    ("GPL-3.0", "GNU General Public License, version 3."),
     (
         "GPL",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
