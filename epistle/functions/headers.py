@@ -38,8 +38,9 @@ _DATE = (
 _ENCODED_WORD = r"=\?([^?]+)\?([BbQq])\?([^?]*)\?="
 
 # One comma-separated entry, where commas inside double quotes do not split;
-# an unclosed quote runs to the end of the value.
-_ENTRY = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
+# an unclosed quote runs to the end of the value.  The possessive repeat never
+# goes back, so an entry of any length is matched without recursion.
+_ENTRY = r',((?:[^,"]|"[^"]*(?:"|\z))*+)'
 
 # A header line 'Name:value' whose name is non-empty and has no spaces.
 HEADER_LINE = r"^([^: \t\r\n]+):"
@@ -81,7 +82,7 @@ def header_lines(unfolded: Column) -> Column:
         headers,
         lambda line: F.struct(
             F.lower(F.regexp_extract(line, HEADER_LINE, 1)).alias("name"),
-            F.regexp_extract(line, r"^[^:]*:[ \t]*([^\n]*?)\r?$", 1).alias("value"),
+            F.regexp_extract(line, r"(?d)^[^:]*:[ \t]*([^\n]*?)\r?$", 1).alias("value"),
         ),
     )
 

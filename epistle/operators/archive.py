@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epistle.functions.headers import header_block, header_value, parse_date, unfold
+from epistle.operators.skew import dealt_anew
 from epistle.sources.files import MESSAGE_SUFFIX, message_files
 
 DAY_MS = 24 * 60 * 60 * 1000
@@ -83,7 +84,7 @@ def mailbox_folder_traffic(mail: DataFrame) -> DataFrame:
     keyed = mail.select(
         F.get(parts, 1).alias("mailbox"), F.get(parts, 2).alias("folder"), key.alias("key")
     )
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    sizes = dealt_anew(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
     return (
         keyed.join(sizes, "key")
         .groupBy("mailbox", "folder")

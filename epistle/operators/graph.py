@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from epistle.functions.text import thread_key
 from epistle.operators.replies import thread_replies, word_replies
+from epistle.operators.skew import dealt_anew
 from epistle.operators.traffic import correspondent_pairs
 from epistle.session import checkpoint_dir
 
-# Largest node table broadcast into the PageRank join; larger ones are shuffled.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -33,26 +30,17 @@ def _normal(edges: DataFrame) -> DataFrame:
     )
 
 
-def _dealt_anew(rows: DataFrame, key: str) -> DataFrame:
-    """Rows in no order of `key`, so that a join on it shuffles both sides and can split a hub's rows.
-
-    Rows that an aggregate has left partitioned by the join key are joined in
-    place, and adaptive execution then has to leave a skewed key in one task.
-    """
-    return rows.repartition(F.hash(F.col(key), F.lit("dealt")))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
     nb = _both_ways(edges)
-    low = _dealt_anew(nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "u")
+    low = dealt_anew(nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "u")
     return _normal(nb.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are re-linked to the smallest of them."""
     nb = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = _dealt_anew(nb.groupBy("u").agg(F.min("v").alias("m")), "u")
+    low = dealt_anew(nb.groupBy("u").agg(F.min("v").alias("m")), "u")
     linked = nb.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         low.select("u", F.col("m").alias("v"))
     )
@@ -89,7 +77,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     roots = current.select(F.col("u").alias("node"), F.col("u").alias("component"))
     leaves = current.select(F.col("v").alias("node"), F.col("u").alias("component"))
     labels = roots.unionByName(leaves).distinct()
-    sizes = _dealt_anew(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
+    sizes = dealt_anew(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
     return labels.join(sizes, "component").select("node", "component", "size")
 
 
@@ -114,15 +102,12 @@ def correspondent_components(mail: DataFrame) -> DataFrame:
     )
 
 
-def correspondent_rank(
-    mail: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200
-) -> DataFrame:
+def correspondent_rank(mail: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of addresses over delivery counts (self loops dropped; dangling mass spread evenly).
 
-    Runs power iterations until the summed absolute change falls below `tol`.
-    The node table is broadcast into the edge join only while it is at most
-    BROADCAST_NODE_LIMIT rows; beyond that the join shuffles.  Every round is
-    checkpointed: a round reads the previous scores twice (contributions and
+    Runs power iterations until the summed absolute change falls below `tol`;
+    each round shrinks it at least by the factor `damping`, so it always does.
+    Every round is checkpointed: a round reads the previous scores twice (contributions and
     change), so without cutting the lineage its plan would double each round.
     """
     checkpoint_dir(mail.sparkSession)
@@ -130,7 +115,7 @@ def correspondent_rank(
     nodes = e.select(F.col("src").alias("address")).unionByName(e.select(F.col("dst").alias("address"))).distinct()
     weights = e.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = weights.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")).checkpoint()
+    edges = weights.join(dealt_anew(out, "src"), "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")).checkpoint()
     table = (
         nodes.join(out.withColumnRenamed("src", "address"), "address", "left")
         .select("address", (F.coalesce("out", F.lit(0)) == 0).alias("dangling"))
@@ -141,10 +126,9 @@ def correspondent_rank(
         return table.select("address", F.lit(0.0).alias("score"))
     ranks = table.withColumn("score", F.lit(1.0 / n)).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    delta = float("inf")
+    while delta >= tol:
         src_scores = ranks.select(F.col("address").alias("src"), "score")
-        if n <= BROADCAST_NODE_LIMIT:
-            src_scores = F.broadcast(src_scores)
         contrib = edges.join(src_scores, "src").groupBy(F.col("dst").alias("address")).agg(
             F.sum(F.col("score") * F.col("frac")).alias("c")
         )
@@ -162,19 +146,17 @@ def correspondent_rank(
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dm"),
         ).first()
         ranks = ranks_next.drop("prev")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] < tol:
-            break
+        dangling_mass, delta = stats["dm"] or 0.0, stats["delta"]
     return ranks.select("address", "score")
 
 
-def reply_chain_depth(mail: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reply_chain_depth(mail: DataFrame) -> DataFrame:
     """Per conversation: messages, the longest chain of thread-scan replies, and its time span.
 
     Reply links always go forward in time, so they form a DAG.  The depth of a
     message (links on the longest chain ending at it) is found by rounds of a
     join and a grouped maximum, one round per link of the longest chain, each
-    round checkpointed.  Conversations are the components of
+    round checkpointed.  A round follows only the messages that the last one moved.  Conversations are the components of
     `conversation_chains`.
     """
     checkpoint_dir(mail.sparkSession)
@@ -182,19 +164,18 @@ def reply_chain_depth(mail: DataFrame, max_rounds: int = 1000) -> DataFrame:
     links = pairs.distinct().checkpoint()
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     depth = nodes.withColumn("depth", F.lit(0)).checkpoint()
-    for _ in range(max_rounds):
-        reach = links.join(depth.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+    moved, rounds, most = depth, 0, depth.count()
+    while not moved.isEmpty():
+        if rounds > most:
+            raise ValueError("reply links form a circle")
+        rounds += 1
+        reach = links.join(moved.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             (F.max("depth") + 1).alias("reached")
         )
-        nxt = depth.join(reach, "node", "left").select(
+        deeper = depth.join(reach, "node", "left").select(
             "node", F.greatest("depth", F.coalesce("reached", F.lit(0))).alias("depth"), F.col("depth").alias("was")
         ).checkpoint()
-        changed = nxt.where(F.col("depth") != F.col("was")).limit(1).count()
-        depth = nxt.drop("was")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("reply chains are longer than max_rounds")
+        moved, depth = deeper.where(F.col("depth") != F.col("was")).drop("was"), deeper.drop("was")
     groups = connected_components(links.select(F.col("src").alias("u"), F.col("dst").alias("v")))
     dates = mail.select(F.col("filename").alias("node"), "date")
     per_node = groups.join(depth, "node").join(dates, "node", "left")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from epistle.functions.headers import utc_datetime
 from epistle.functions.text import subject_words, thread_key
 from epistle.operators.replies import thread_replies
+from epistle.operators.skew import dealt_anew
 
 REPLY_FEATURES = [
     "log_recipients",
@@ -51,8 +52,8 @@ def reply_features(mail: DataFrame) -> DataFrame:
         F.dayofweek(t).isin(1, 7).cast("double").alias("weekend"),
     )
     return (
-        base.join(sender_stats, "sender", "left")
-        .join(replied, "sender", "left")
+        base.join(dealt_anew(sender_stats, "sender"), "sender", "left")
+        .join(dealt_anew(replied, "sender"), "sender", "left")
         .join(answered.withColumn("label", F.lit(1.0)), "filename", "left")
         .select(
             "filename",

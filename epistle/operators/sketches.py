@@ -66,17 +66,18 @@ def approx_top_recipients(mail: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.col("estimate").desc(), F.col("address")).limit(k)
 
 
-def approx_daily_volume(mail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: messages (exact), distinct senders and recipients (HyperLogLog++, relative error `rsd`)."""
+def approx_daily_volume(mail: DataFrame) -> DataFrame:
+    """Per day: messages, distinct senders and distinct recipients.
+
+    Days have few people each, where a sketch is off by one in a dozen; so
+    (day, address) pairs are made distinct, combined map-side, and counted.
+    """
     dated = mail.where(F.col("day").isNotNull())
-    senders = dated.groupBy("day").agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("sender", rsd).alias("senders")
-    )
-    recipients = (
-        dated.select("day", F.explode("recipients").alias("r"))
-        .groupBy("day")
-        .agg(F.approx_count_distinct("r", rsd).alias("recipients"))
+    senders = dated.groupBy("day", "sender").agg(F.count(F.lit(1)).alias("n")).groupBy("day").agg(
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("senders")
     )
+    pairs = dated.select("day", F.explode("recipients").alias("r")).distinct()
+    recipients = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("recipients"))
     return senders.join(recipients, "day", "left").select(
         "day", "messages", "senders", F.coalesce("recipients", F.lit(0)).cast("long").alias("recipients")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epistle.operators import archive, defects, extract, graph, models, replies, sketches, traffic, words
 from epistle.plans import maintenance, report
-from epistle.sources.files import message_files, read_mail_files, read_prose_files, spread
+from epistle.sources.files import message_files, read_mail_files, read_prose_files
 from epistle.session import work_dir
 from epistle.sources.records import load_messages, read_mail_records, write_mail_records
 
@@ -35,11 +35,11 @@ def archived_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(message_files(archived_files(spark, folder)))
+    return message_files(archived_files(spark, folder))
 
 
 def prose(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_prose_files(spark, _path(folder, "prose_files")))
+    return read_prose_files(spark, _path(folder, "prose_files"))
 
 
 # --- traffic over stored records -------------------------------------------------
@@ -246,11 +246,11 @@ def mail_body_word_counts(spark, folder):
 
 
 def mail_report(spark, folder, archive_to: str | None = None):
-    return report.mail_report(spark, _path(folder, "mail_files"), archive_to)
+    return report.mail_report(spark, _path(folder, "mail_files"), archive_to, stored=True)
 
 
 def mail_report_script(spark, folder):
-    return report.mail_report_script(spark, _path(folder, "mail_files"))
+    return report.mail_report_script(spark, _path(folder, "mail_files"), stored=True)
 
 
 # --- prose -------------------------------------------------------------------------
@@ -378,4 +378,4 @@ def weekly_broadcast_share(spark, folder):
 
 
 def late_arrival_by_folder(spark, folder, threshold_ms: int = archive.DAY_MS):
-    return archive.late_arrival_by_folder(spread(archived_files(spark, folder)), threshold_ms)
+    return archive.late_arrival_by_folder(archived_files(spark, folder), threshold_ms)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.schema import MAIL_FILE_SCHEMA, PROSE_FILE_SCHEMA
@@ -23,6 +23,11 @@ from epistle.schema import MAIL_FILE_SCHEMA, PROSE_FILE_SCHEMA
 MESSAGE_SUFFIX = ".txt"
 
 
+def written_path(uri: Column) -> Column:
+    """A file's path as written, from the URI in its metadata, where spaces and other characters are escaped."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scan_message_files(spark: SparkSession, paths: str | Sequence[str], suffix: str = MESSAGE_SUFFIX) -> DataFrame:
     """One row per raw file under `paths` whose name ends in `suffix` (case-sensitive).
 
@@ -31,7 +36,7 @@ def scan_message_files(spark: SparkSession, paths: str | Sequence[str], suffix:
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
     raw = reader.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    return raw.select(F.col("_metadata.file_path").alias("filename"), F.col("value").alias("content"))
+    return raw.select(written_path(F.col("_metadata.file_path")).alias("filename"), F.col("value").alias("content"))
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -58,17 +63,3 @@ def message_files(files: DataFrame, suffix: str = MESSAGE_SUFFIX) -> DataFrame:
     return files.where(F.col("path").endswith(suffix)).select(
         F.col("path").alias("filename"), F.col("content")
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy parsing.
-
-    A table stored as one large file or row group is read by a single task;
-    parsing it then uses one core.  When the input already has at least as
-    many partitions as the default parallelism, as any large table does, it is
-    returned unchanged and no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

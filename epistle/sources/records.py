@@ -63,12 +63,10 @@ def write_mail_records(records: DataFrame, path: str) -> None:
     records.select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
-def compact_mail(records: DataFrame, partitions: int = 20) -> DataFrame:
-    """Merge many small partitions (one per tiny file) and keep the result for repeated queries.
+def compact_mail(records: DataFrame, partitions: int) -> DataFrame:
+    """Merge small partitions (one per tiny file) into at most `partitions` and keep the result for repeated queries.
 
     `coalesce` only merges partitions, so no shuffle is added; the persisted
     copy spills to disk when it does not fit in memory.
     """
-    if records.rdd.getNumPartitions() > partitions:
-        records = records.coalesce(partitions)
-    return records.persist(StorageLevel.MEMORY_AND_DISK)
+    return records.coalesce(partitions).persist(StorageLevel.MEMORY_AND_DISK)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epistle.schema import MAIL_FILE_SCHEMA
+from epistle.sources.files import written_path
 
 
 def file_stream(
@@ -34,7 +35,7 @@ def file_stream(
         return reader.schema(MAIL_FILE_SCHEMA).parquet(landing)
     text = reader.option("pathGlobFilter", "*.txt").text(landing, wholetext=True)
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        written_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_size").alias("length"),
         F.col("value").alias("content"),

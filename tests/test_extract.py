@@ -1,9 +1,11 @@
 """Header extraction on made-up raw messages, checked exactly and against a plain-Python reading."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import mail_parser_model as model
 from conftest import data_dir
+from epistle.functions import headers
 from epistle.operators import extract
 from epistle.plans import jobs
 from epistle.sources import message_files, read_mail_files
@@ -169,3 +171,17 @@ def test_late_arrival_by_folder(spark):
         below = sum(1 for d in ds if d < row.median_delay_ms)
         upto = sum(1 for d in ds if d <= row.median_delay_ms)
         assert below - 0.01 * len(ds) <= 0.5 * len(ds) <= upto + 0.01 * len(ds) + 1
+
+
+def test_long_address_lists(spark):
+    # Made-up headers: one entry of 100,000 characters, and a list joined by semicolons.
+    values = ["x" * 100_000, "; ".join(f"p{i}@example.com" for i in range(5_000)), '"Last, First" <a@example.com>, b@example.com']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.e for r in df.select("i", headers.address_entries(F.col("v")).alias("e")).collect()}
+    assert got == {0: [values[0]], 1: [values[1]], 2: ['"Last, First" <a@example.com>', "b@example.com"]}
+
+
+def test_header_value_loses_one_carriage_return_only(spark):
+    df = spark.createDataFrame([("A: one\r\r\nB: two\u2028\r",)], "v string")
+    got = df.select(headers.header_lines(F.col("v")).alias("h")).first().h
+    assert [tuple(h) for h in got] == [("a", "one\r"), ("b", "two\u2028")]

@@ -167,3 +167,38 @@ def test_subject_drift_matches_union_find(spark):
     got = {r.conversation: (r.messages, r.thread_keys, r.main_thread) for r in graph.subject_drift(mail).collect()}
     assert got == want
     assert max(v[1] for v in got.values()) >= 2
+
+
+def test_a_hub_is_split_in_component_rounds(spark):
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        edges = spark.range(1, 60_000).selectExpr("0L AS u", "id AS v")
+        edges = edges.union(spark.range(60_000, 61_000).selectExpr("id AS u", "id + 5000 AS v")).repartition(16)
+        joined = graph._large_star(edges)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_daily_volume_counts(spark):
+    mail = jobs.stored_messages(spark, data_dir("sf0.01"))
+    people = {}
+    for r in mail.where("day is not null").select("day", "sender", "recipients").collect():
+        day = people.setdefault(r.day, [0, set(), set()])
+        day[0] += 1
+        day[1].add(r.sender)
+        day[2].update(r.recipients)
+    got = {r.day: (r.messages, r.senders, r.recipients) for r in sketches.approx_daily_volume(mail).collect()}
+    assert got == {d: (n, len(s), len(r)) for d, (n, s, r) in people.items()}

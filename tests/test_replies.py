@@ -23,37 +23,26 @@ def triples(df):
     return {(r.original_filename, r.reply_filename, r.lag_ms) for r in df.collect()}
 
 
-# A small made-up conversation between invented people; times are milliseconds.
-ORIGINAL = rec("original", "bob", ["alice", "darren"], 5, "first")
-NONREPLY = rec("nonreply", "corey", ["bob"], 7, "first")
-REPLY = rec("reply", "alice", ["bob"], 9, "first")
-REPLY2 = rec("reply2", "alice", ["bob"], 10, "first")
-OTHERREPLY = rec("otherreply", "darren", ["bob"], 13, "first")
-T2 = rec("t2", "george", ["alice", "darren"], 100, "second")
-T2REPLY = rec("t2reply", "alice", ["george"], 109, "second")
-
-
-@pytest.mark.parametrize(
-    "msgs,expected",
-    [
-        ([], set()),
-        ([ORIGINAL], set()),
-        ([ORIGINAL, REPLY], {("original", "reply", 4)}),
-        ([REPLY, ORIGINAL], {("original", "reply", 4)}),
-        ([ORIGINAL, NONREPLY, REPLY2, REPLY], {("original", "reply", 4)}),
-        ([ORIGINAL, NONREPLY, REPLY2, REPLY, OTHERREPLY], {("original", "reply", 4), ("original", "otherreply", 8)}),
-        ([ORIGINAL, T2, REPLY2, T2REPLY], {("original", "reply2", 5), ("t2", "t2reply", 9)}),
-    ],
-)
-def test_thread_scan_scenarios(spark, msgs, expected):
-    assert triples(replies.thread_replies(frame(spark, msgs))) == expected
-
-
-def test_thread_scan_lag_cap(spark):
-    assert triples(replies.thread_replies(frame(spark, [ORIGINAL, REPLY]), max_lag_ms=2)) == set()
+MIN = 60_000
 
 
-MIN = 60_000
+def test_a_reply_answers_the_latest_message_the_other_way(spark):
+    # Made-up mail between invented people about two subjects.
+    msgs = [
+        rec("ask", "nina@x", ["omar@x"], 10 * MIN, "Budget draft"),
+        rec("ask again", "nina@x", ["omar@x", "pia@x"], 14 * MIN, "Budget draft"),
+        rec("aside", "pia@x", ["nina@x"], 15 * MIN, "Lunch"),
+        rec("answer", "omar@x", ["nina@x"], 16 * MIN, "RE: Budget draft"),
+        rec("second answer", "omar@x", ["nina@x"], 17 * MIN, "Re: Budget draft"),
+        rec("copy to a third", "omar@x", ["quinn@x"], 18 * MIN, "Re: Budget draft"),
+        rec("late", "pia@x", ["nina@x"], 35 * MIN, "re: Budget draft"),
+    ]
+    got = triples(replies.thread_replies(frame(spark, msgs)))
+    assert got == thread_pairs(msgs) and ("ask again", "answer", 2 * MIN) in got
+    assert not {"aside", "copy to a third", "late"} & {reply for _, reply, _ in got}
+    short = triples(replies.thread_replies(frame(spark, msgs), max_lag_ms=MIN))
+    assert ("ask again", "answer", 2 * MIN) not in short
+    assert triples(replies.thread_replies(frame(spark, msgs[:3]))) == set()
 
 
 def test_lag_boundaries(spark):

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from epistle.operators import defects, extract, replies, traffic
 from epistle.plans import jobs
+from epistle.plans import report as report_plans
+from epistle.sources.files import scan_message_files
 
 
 def rows(df):
@@ -15,13 +17,28 @@ def section(report, name, cols):
     return rows(report.where(F.col("section") == name).select(*cols))
 
 
+def test_report_over_a_table_of_any_name_and_over_raw_files(spark, tmp_path):
+    raw = tmp_path / "mail dir" / "in+box 100%"
+    raw.mkdir(parents=True)
+    # A made-up message to two invented people.
+    text = "From: ann@example.com\nTo: ben@example.com, cy@example.com\nSubject: x\n\nbody"
+    (raw / "1.txt").write_text(text)
+    files = scan_message_files(spark, str(tmp_path / "mail dir"))
+    assert [r.filename.removeprefix("file:").lstrip("/") for r in files.collect()] == [str(raw / "1.txt").lstrip("/")]
+    stored = files.selectExpr("filename AS path", "current_timestamp() AS modified", "1L AS length", "content")
+    stored.write.parquet(str(tmp_path / "table"))
+    for source, is_table in ((str(raw.parent), False), (str(tmp_path / "table"), True)):
+        report = report_plans.mail_report(spark, source, stored=is_table)
+        assert {r.section for r in report.collect()} == {"daily", "top_broadcaster", "defects"}
+
+
 def test_mail_report_sections(spark, tmp_path):
     folder = data_dir("sf0.001")
     report = jobs.mail_report(spark, folder, archive_to=str(tmp_path / "records"))
     rec = jobs.extract_mail_records(spark, folder)
     assert section(report, "daily", ["name", "day", "n"]) == rows(traffic.daily_counts(rec))
     assert section(report, "top_direct", ["name", "n"]) == rows(traffic.top_direct_recipient(rec))
-    assert section(report, "top_broadcast", ["name", "n"]) == rows(traffic.top_broadcaster(rec))
+    assert section(report, "top_broadcaster", ["name", "n"]) == rows(traffic.top_broadcaster(rec))
     cols = ["rank", "original_filename", "reply_filename", "lag_ms"]
     assert section(report, "thread_replies", cols) == rows(replies.fastest(replies.thread_replies(rec)))
     assert section(report, "first_replies", cols) == rows(
