@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from epistle.functions.headers import utc_datetime
 
-# Any run of leading 're:' prefixes, each in any case with optional white space after it.
-_REPLY_PREFIXES = r"^(?i:re:\s*)+"
+# Any run of leading 're:' prefixes, each in any case with optional white space after it;
+# the possessive repeat matches a run of any length without recursion.
+_REPLY_PREFIXES = r"^(?i:re:\s*)++"
 
 
 def thread_key(subject: Column) -> Column:

@@ -299,6 +299,25 @@ def reply_response_times(mail: DataFrame) -> DataFrame:
     return q.select("reply_sender", F.col("n").alias("replies"), "median_lag_ms", "max_lag_ms")
 
 
+def thread_first_response(mail: DataFrame) -> DataFrame:
+    """Per subject thread: its first date, the date of its first thread-scan reply, and the time between.
+
+    Messages and replies meet in one grouped minimum that combines map-side, so
+    a thread of any size, the blank one included, costs one row per task.
+    Repeated rows of one file change nothing.
+    """
+    dates = mail.select(thread_key(F.col("subject")).alias("thread"), "date", F.lit(None).cast("long").alias("reply_date"))
+    replies = scan_thread_pairs(with_context(thread_edges(mail))).select(
+        "thread", F.lit(None).cast("long").alias("date"), (F.col("original_date") + F.col("lag_ms")).alias("reply_date")
+    )
+    return (
+        dates.unionByName(replies)
+        .groupBy("thread")
+        .agg(F.min("date").alias("first_date"), F.min("reply_date").alias("first_reply_date"))
+        .withColumn("lag_ms", F.col("first_reply_date") - F.col("first_date"))
+    )
+
+
 def unanswered_messages(mail: DataFrame) -> DataFrame:
     """Dated messages with recipients that are never an original in `first_replies`."""
     answered = first_replies(reply_candidates(mail)).select(F.col("original_filename").alias("filename"))

@@ -55,15 +55,17 @@ def approx_reply_lag_quantiles(mail: DataFrame, accuracy: int = 10_000, rows: Da
 
 
 def approx_top_recipients(mail: DataFrame, k: int = 100) -> DataFrame:
-    """The k heaviest recipients with their counts.
+    """Every address that receives more than one in `k` of all messages, with its count.
 
     Counts combine map-side, so one pass over the deliveries gives every
-    address's count exactly; the top k are then picked with a bounded top-k.
+    address's count exactly.  With D deliveries of M messages, fewer than
+    k * D / M addresses can be that busy.
     """
-    counts = mail.select(F.explode("recipients").alias("address")).groupBy("address").agg(
+    counts = mail.select(F.explode(F.array_distinct("recipients")).alias("address")).groupBy("address").agg(
         F.count(F.lit(1)).alias("estimate")
     )
-    return counts.orderBy(F.col("estimate").desc(), F.col("address")).limit(k)
+    messages = mail.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("estimate") * k > messages)
 
 
 def approx_daily_volume(mail: DataFrame) -> DataFrame:

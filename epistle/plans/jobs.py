@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and a folder of tables and returns a DataFrame.
 
-The folder holds `mail_records.parquet` (stored records), `mail_files.parquet`
-(archived raw files) and `prose_files.parquet` (texts).  Jobs over stored
+The folder holds `mail_records.parquet` (stored records), `archive_files.parquet`
+(the raw files behind them, as they stand now), `mail_files.parquet` (another
+archive's raw files) and `prose_files.parquet` (texts).  Jobs over stored
 records first reduce them to one row per message file; jobs over raw files
 extract records themselves.
 """
@@ -9,8 +10,24 @@ extract records themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from epistle.operators import archive, defects, extract, graph, models, replies, sketches, traffic, words
+from pyspark.sql import functions as F
+
+from epistle.functions.headers import message_body
+from epistle.operators import (
+    archive,
+    defects,
+    directory,
+    extract,
+    forwards,
+    graph,
+    models,
+    quotes,
+    replies,
+    search,
+    sketches,
+    traffic,
+    words,
+)
 from epistle.plans import maintenance, report
 from epistle.sources.files import message_files, read_mail_files, read_prose_files
 from epistle.session import work_dir
@@ -183,6 +200,18 @@ def subject_word_sets(spark, folder):
     return replies.subject_word_sets(stored_messages(spark, folder))
 
 
+def thread_first_response(spark, folder):
+    return replies.thread_first_response(stored_rows(spark, folder))
+
+
+def forwarded_messages(spark, folder):
+    return forwards.forwarded_messages(stored_messages(spark, folder))
+
+
+def address_directory(spark, folder):
+    return directory.address_directory(stored_messages(spark, folder))
+
+
 # --- raw archive files -------------------------------------------------------------
 
 
@@ -245,6 +274,21 @@ def mail_body_word_counts(spark, folder):
     return words.mail_body_word_counts(archived_messages(spark, folder))
 
 
+def search_messages(spark, folder, query: str = "budget call tomorrow", index: str | None = None):
+    """Write the word index of all messages as a table and answer the query from it."""
+    target = index or work_dir(spark, "word-index")
+    search.write_word_index(archived_messages(spark, folder), target)
+    return search.search_index(spark.read.parquet(target), query)
+
+
+def reply_quote_check(spark, folder):
+    """Extract records with the subjects they quote, once, and check every reply definition against them."""
+    files = archived_messages(spark, folder).withColumn("quoted", quotes.quoted_subjects(message_body(F.col("content"))))
+    target = work_dir(spark, "quoting-records")
+    extract.extract_mail(files, keep=["quoted"]).write.parquet(target)
+    return quotes.reply_quote_check(spark.read.parquet(target))
+
+
 def mail_report(spark, folder, archive_to: str | None = None):
     return report.mail_report(spark, _path(folder, "mail_files"), archive_to, stored=True)
 
@@ -331,7 +375,7 @@ def quarantine_bad_mail(
 
 def record_dump_reconciliation(spark, folder):
     stored = read_mail_records(spark, _path(folder, "mail_records"))
-    return maintenance.record_dump_reconciliation(stored, archived_files(spark, folder))
+    return maintenance.record_dump_reconciliation(stored, read_mail_files(spark, _path(folder, "archive_files")))
 
 
 # --- learned views over stored records ----------------------------------------------

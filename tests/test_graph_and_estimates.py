@@ -82,11 +82,8 @@ def test_estimates_within_bounds(spark):
     m = mail.count()
     received = {r.address: r.received for r in traffic.person_activity(mail).collect() if r.received > 0}
     top = {r.address: r.estimate for r in sketches.approx_top_recipients(mail, 100).collect()}
-    ranked = sorted(received.items(), key=lambda x: (-x[1], x[0].encode()))[:100]
-    assert top == dict(ranked)
-    heavy = [a for a, n in received.items() if n > m / 100]
-    if len(heavy) <= 100:
-        assert set(heavy) <= set(top)
+    assert top == {a: n for a, n in received.items() if n * 100 > m}
+    assert top
 
 
 def test_lag_quantiles_rank_error(spark):

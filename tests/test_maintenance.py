@@ -71,6 +71,18 @@ def test_reconciliation_statuses(spark):
     assert sum(1 for s in got.values() if s == "extra") == stored.count()
 
 
+def test_reconciliation_of_the_archive_behind_the_dump(spark):
+    folder = data_dir("sf0.001")
+    stored = {r.filename for r in jobs.stored_messages(spark, folder).collect()}
+    files = spark.read.parquet(f"{folder}/archive_files.parquet")
+    present = {r.path for r in files.collect() if r.path.endswith(".txt")}
+    got = {r.filename: r.status for r in jobs.record_dump_reconciliation(spark, folder).collect()}
+    assert {f for f, s in got.items() if s == "extra"} == stored - present
+    assert {f for f, s in got.items() if s == "missing"} == present - stored
+    changed = sum(s == "changed" for s in got.values())
+    assert 0 < changed < 0.1 * len(stored)
+
+
 def test_views_for_sql(spark):
     from epistle.plans.report import mail_views
     from epistle.sources.records import compact_mail
