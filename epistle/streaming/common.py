@@ -3,13 +3,17 @@
 Archived files arrive as Parquet files of the mail file schema in a landing
 folder; the stream reads them oldest first (by file modification time).  Jobs
 that need more than Spark's built-in sinks use `foreachBatch` and write each
-micro-batch to its own folder named by batch id.  A batch that is replayed
-after a failure finds its folder already committed and skips the write, so no
-row is stored twice and nothing is ever deleted.
+micro-batch to a folder named by batch id, each attempt in a folder of its own.
+Only an attempt that was committed is ever read.  A batch that is replayed
+after a failure skips the write when an attempt was committed, and else starts
+a new one beside the half-written one; so no row counts twice and nothing is
+ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,34 +46,32 @@ def file_stream(
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def committed_attempts(spark: SparkSession, root: str, batch: int | str = "*") -> list[str]:
+    """Folders of the committed batches under `root`, or of one batch; a batch has one at most."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{root.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS"
+    )
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().toString() for found in fs.globStatus(pattern) or []]
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under `root`, once per batch id, optionally in partition folders."""
-    target = batch_path(root, batch_id)
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if committed_attempts(df.sparkSession, root, batch_id):
         return
-    writer = df.write.mode("append")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches under `root`, with their `batch_id` column; empty when none yet."""
+def read_batches(spark: SparkSession, root: str, schema, batch: int | str = "*") -> DataFrame:
+    """All committed batches under `root`, or one, with their `batch_id` column; empty when none yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, root):
+    attempts = committed_attempts(spark, root, batch)
+    if not attempts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    return spark.read.schema(full).option("basePath", root).parquet(*attempts).select(*full.names)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epistle.operators.replies import THREAD_LAG_MS, scan_thread_pairs, thread_edges, with_context
-from epistle.streaming.common import path_exists, batch_path, file_stream, read_batches, write_batch
+from epistle.streaming.common import committed_attempts, file_stream, read_batches, write_batch
 from epistle.streaming.jobs import _records, _trigger
 
 HOUR_MS = 60 * 60 * 1000
@@ -60,14 +60,10 @@ def _prior_max(batch: DataFrame) -> DataFrame:
 
 def _window_batch(spark: SparkSession, output: str, watermark_ms: int):
     def process(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{batch_path(_sub(output, 'max'), batch_id)}/_SUCCESS"):
+        if committed_attempts(spark, _sub(output, "max"), batch_id):
             return
-        prev_path = batch_path(_sub(output, "max"), batch_id - 1)
-        prev_max = None
-        open_prev = spark.createDataFrame([], _WINDOW_SCHEMA)
-        if batch_id > 0 and path_exists(spark, prev_path):
-            prev_max = spark.read.schema(_MAX_SCHEMA).parquet(prev_path).first()["max_date"]
-            open_prev = spark.read.schema(_WINDOW_SCHEMA).parquet(batch_path(_sub(output, "open"), batch_id - 1))
+        prev_max = read_batches(spark, _sub(output, "max"), _MAX_SCHEMA, batch_id - 1).agg(F.max("max_date")).first()[0]
+        open_prev = read_batches(spark, _sub(output, "open"), _WINDOW_SCHEMA, batch_id - 1).drop("batch_id")
         rows = batch.where(F.col("date").isNotNull()).persist()
         prior = _prior_max(rows)
         threshold = F.greatest(F.col("prior"), F.lit(prev_max).cast("long")) - watermark_ms
@@ -165,12 +161,12 @@ _TOUCHED_SCHEMA = T.StructType([f for f in _EDGE_SCHEMA.fields if f.name in _KEY
 
 def _reply_batch(spark: SparkSession, output: str, max_lag_ms: int):
     def process(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{batch_path(_sub(output, 'touched'), batch_id)}/_SUCCESS"):
+        if committed_attempts(spark, _sub(output, "touched"), batch_id):
             return
         new_edges = thread_edges(batch, max_lag_ms).select(*[f.name for f in _EDGE_SCHEMA.fields])
         # Stored by day bucket, so later batches read only the buckets they touch.
         write_batch(new_edges, _sub(output, "edges"), batch_id, partition_by=["bucket"])
-        fresh = spark.read.schema(_EDGE_SCHEMA).parquet(batch_path(_sub(output, "edges"), batch_id))
+        fresh = read_batches(spark, _sub(output, "edges"), _EDGE_SCHEMA, batch_id)
         # A new delivery changes the pairs of its own group and, through the
         # context copies, of the same group in the next bucket.
         touched = with_context(fresh, max_lag_ms).select(*_KEYS).distinct().persist()
