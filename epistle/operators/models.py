@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epistle.functions.headers import utc_datetime
 from epistle.functions.text import subject_words, thread_key
-from epistle.operators.replies import thread_replies
+from epistle.operators.replies import scan_thread_pairs, thread_edges, with_context
 from epistle.operators.skew import dealt_anew
 
 REPLY_FEATURES = [
@@ -33,17 +33,22 @@ REPLY_FEATURES = [
 ]
 
 
-def reply_features(mail: DataFrame) -> DataFrame:
-    """Per dated message with recipients: numeric features and whether it got a thread-scan reply."""
+def reply_features(mail: DataFrame, known_until: int) -> DataFrame:
+    """Per dated message with recipients: numeric features and whether it got a thread-scan reply.
+
+    What a sender usually does is counted from mail before `known_until` (epoch ms) only.
+    """
     m = mail.where(F.col("date").isNotNull() & (F.size("recipients") > 0))
-    pairs = thread_replies(mail).select("original_filename", "reply_sender")
+    pairs = scan_thread_pairs(with_context(thread_edges(mail)))
     answered = pairs.select(F.col("original_filename").alias("filename")).distinct()
-    sender_stats = m.groupBy("sender").agg(F.count(F.lit(1)).alias("sender_sent"))
-    replied = pairs.groupBy(F.col("reply_sender").alias("sender")).agg(F.count(F.lit(1)).alias("sender_replied"))
+    sender_stats = m.where(F.col("date") < known_until).groupBy("sender").agg(F.count(F.lit(1)).alias("sender_sent"))
+    known = pairs.where(F.col("original_date") + F.col("lag_ms") < known_until)
+    replied = known.groupBy(F.col("reply_sender").alias("sender")).agg(F.count(F.lit(1)).alias("sender_replied"))
     t = utc_datetime(F.col("date"))
     base = m.select(
         "filename",
         "sender",
+        "date",
         F.log1p(F.size("recipients")).alias("log_recipients"),
         (F.size("recipients") > 1).cast("double").alias("is_broadcast"),
         (thread_key(F.col("subject")) != F.col("subject")).cast("double").alias("is_reply_subject"),
@@ -57,6 +62,7 @@ def reply_features(mail: DataFrame) -> DataFrame:
         .join(answered.withColumn("label", F.lit(1.0)), "filename", "left")
         .select(
             "filename",
+            "date",
             *REPLY_FEATURES[:6],
             F.log1p(F.coalesce("sender_sent", F.lit(0))).alias("log_sender_sent"),
             F.log1p(F.coalesce("sender_replied", F.lit(0))).alias("log_sender_replied"),
@@ -65,21 +71,20 @@ def reply_features(mail: DataFrame) -> DataFrame:
     )
 
 
-def holdout_flag(key: str, percent: int = 20) -> F.Column:
-    """Deterministic held-out split: about `percent`% of keys, by hash."""
-    return F.pmod(F.xxhash64(key), F.lit(100)) < percent
-
-
 def reply_likelihood_model(mail: DataFrame, holdout_percent: int = 20) -> DataFrame:
-    """Fit logistic regression on most messages and score all of them.
+    """Fit logistic regression on the earlier messages and score all of them.
 
     Returns filename, label (got a thread reply), score (probability of a
-    reply) and held_out (not used for fitting).  The feature table is
-    persisted (spilling to disk) because fitting and scoring both read it.
+    reply) and held_out (not used for fitting).  The newest `holdout_percent`
+    of the messages are held out, so the copies of a message stay on one side
+    and no feature knows later mail.  The feature table is persisted (spilling
+    to disk) because fitting and scoring both read it.
     """
+    share = 1 - holdout_percent / 100
+    cutoff = mail.agg(F.percentile_approx("date", share, 10_000)).first()[0]
     data = (
-        reply_features(mail)
-        .withColumn("held_out", holdout_flag("filename", holdout_percent))
+        reply_features(mail, cutoff)
+        .withColumn("held_out", F.col("date") >= cutoff)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     pipeline = Pipeline(

@@ -3,6 +3,7 @@
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from epistle.operators import models
@@ -18,6 +19,10 @@ def test_reply_model_beats_chance_on_held_out_messages(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(held)
     assert auc > 0.6
     assert scored.where("score < 0 or score > 1").count() == 0
+    dates = jobs.stored_messages(spark, data_dir("sf0.01")).select("filename", "date")
+    spans = scored.join(dates, "filename").groupBy("held_out").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    spans = {r.held_out: r for r in spans.collect()}
+    assert spans[False].last < spans[True].first
 
 
 def test_list_sender_is_profiled_as_list(spark):
