@@ -131,8 +131,11 @@ def sender_profiles(mail: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_sender_profiles(mail: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster senders by traffic shape (k-means); the cluster with the widest mean reach is labelled 'list'."""
+def broadcast_sender_profiles(mail: DataFrame, k: int = 4, seed: int = 7, list_reach: float = 5.0) -> DataFrame:
+    """Cluster senders by traffic shape (k-means); the cluster with the widest mean reach is labelled 'list'.
+
+    Mail without lists gives none: the cluster must reach `list_reach` people a message (geometric mean).
+    """
     prof = sender_profiles(mail).select("*", F.log1p("mean_reach").alias("log_mean_reach")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -145,7 +148,8 @@ def broadcast_sender_profiles(mail: DataFrame, k: int = 4, seed: int = 7) -> Dat
     )
     clustered = pipeline.fit(prof).transform(prof)
     reach = clustered.groupBy("cluster").agg(F.avg("log_mean_reach").alias("cluster_reach"))
-    top = reach.orderBy(F.col("cluster_reach").desc()).limit(1).select("cluster", F.lit("list").alias("profile"))
+    widest = reach.orderBy(F.col("cluster_reach").desc()).limit(1)
+    top = widest.where(F.expm1("cluster_reach") >= list_reach).select("cluster", F.lit("list").alias("profile"))
     return clustered.join(F.broadcast(top), "cluster", "left").select(
         "sender",
         "messages",

@@ -41,3 +41,5 @@ def test_list_sender_is_profiled_as_list(spark):
     got = {r.sender: r.profile for r in models.broadcast_sender_profiles(mail).collect()}
     assert got["list@example.com"] == "list"
     assert sum(1 for p in people if got.get(p) == "person") >= 18
+    without_list = mail.where("sender != 'list@example.com'")
+    assert {r.profile for r in models.broadcast_sender_profiles(without_list).collect()} == {"person"}
