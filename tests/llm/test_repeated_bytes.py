@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from epistle.llm.repeated_bytes import equal_and_open, remove_repeated_bytes
+from epistle.llm.repeated_bytes import equal_and_open, remove_repeated_bytes, settled_alone
 
 
 def expected(text, times, span):
@@ -50,5 +50,17 @@ def test_stream_of_sorted_rows_gives_the_same_in_any_cut():
         assert sorted(r[:2] for r in single) == sorted((g, c) for g in forms for c in forms[g] if len(forms[g]) > 1)
 
 
+def test_a_task_sends_on_one_row_for_each_gram():
+    rows = np.random.default_rng(3).integers(0, 4, (2, 12))
+    rows = np.hstack([rows, [[7] * 1000 + [8], [1] * 1000 + [1]]])
+    forms, times = {}, Counter(zip(*rows.tolist()))
+    for g, w in times:
+        forms.setdefault(g, set()).add(w)
+    speaks, equal, is_open = settled_alone(rows)
+    assert sorted(rows[0, speaks]) == sorted(forms)
+    assert equal.tolist() == [times[r] > 1 for r in zip(*rows.tolist())]
+    assert sorted(zip(*rows[:, is_open].tolist())) == sorted(r for r in times if len(forms[r[0]]) > 1)
+
+
 def test_no_rows(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
