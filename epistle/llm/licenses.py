@@ -1,11 +1,10 @@
 """Licence texts and notices inside documents.
 
-Documents and licence templates are read in overlapping windows of words.  A
-window is represented by its smallest shingle hashes (MinHash with one hash
-function, each of the smallest values a band of its own); a document that
-shares a band with any template is compared with all of them by exact shingle
-containment.  Templates are few and constant, so the whole search is one pass
-over the documents without a shuffle.
+Documents and licence templates are compared by their shingles of words.  Each
+template is looked up by its smallest shingle hashes, as many as it takes for no
+match to lack them all; a document that holds one of these is compared with
+every template by exact shingle containment.  Templates are few and constant, so
+the whole search is one pass over the documents without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +15,6 @@ from pyspark.sql import functions as F
 from epistle.llm.shingles import bound, shingle_hashes
 
 SHINGLE_WORDS = 5
-# A window of 28 shingles keeps 12.  One that agrees with a template window in half of its
-# shingles shares a band with probability 1 - 0.5 ** 12; one of at most 12 shingles, such as
-# a notice on a line of its own, keeps them all and cannot be missed.
-WINDOW_SHINGLES = 28
-BANDS = 12
 
 # Short notices and the standard headers of common licences.
 TEMPLATES = [
@@ -66,25 +60,19 @@ TEMPLATES = [
 ]
 
 
-def window_bands(text: Column, step: int) -> Column:
-    """The smallest shingle hashes of windows that start every `step` shingles of each line."""
-
-    def of_line(shingles: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(step))
-        return F.flatten(F.transform(starts, lambda i: F.slice(F.array_sort(F.slice(shingles, i, WINDOW_SHINGLES)), 1, BANDS)))
-
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.flatten(F.transform(lines, lambda line: bound(shingle_hashes(line, SHINGLE_WORDS), of_line)))
-
-
-def _constants(spark: SparkSession, templates: list[tuple[str, str]]) -> tuple[Column, Column]:
-    """All bands of the templates, and (license, shingles) of each, as literals."""
+def _constants(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> tuple[Column, Column]:
+    """The hashes to look templates up by, and (license, shingles) of each, as literals."""
     rows = spark.createDataFrame(templates, "license string, text string")
-    whole = F.array_distinct(shingle_hashes(F.col("text"), SHINGLE_WORDS))
-    found = rows.select("license", whole.alias("shingles"), window_bands(F.col("text"), 1).alias("bands")).collect()
+    whole = F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), SHINGLE_WORDS)))
+    found = rows.select("license", whole.alias("shingles")).where(F.size("shingles") > 0).collect()
     longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
-    known = [F.struct(F.lit(r.license).alias("license"), longs(r.shingles).alias("shingles")) for r in found if r.shingles]
-    return longs(sorted({b for r in found for b in r.bands})), F.array(*known)
+    keys = set()
+    for r in found:
+        n = len(r.shingles)
+        # A match lacks fewer shingles than there are counts that would do, so it holds one of that many.
+        keys.update(r.shingles[: sum(held / n >= least for held in range(1, n + 1))])
+    known = [F.struct(F.lit(r.license).alias("license"), longs(r.shingles).alias("shingles")) for r in found]
+    return longs(sorted(keys)), F.array(*known)
 
 
 def find_licenses(
@@ -100,9 +88,9 @@ def find_licenses(
     the whole text holds; case and punctuation do not matter.  Null and wordless
     texts hold none.  Every row is searched by itself, repeated ones too.
     """
-    bands, known = _constants(docs.sparkSession, templates or TEMPLATES)
+    keys, known = _constants(docs.sparkSession, templates or TEMPLATES, least)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.where(F.arrays_overlap(window_bands(F.col("text"), WINDOW_SHINGLES // 2), bands))
+    rows = rows.where(F.arrays_overlap(shingle_hashes(F.col("text"), SHINGLE_WORDS), keys))
 
     def compared(shingles: Column) -> Column:
         def share(t: Column) -> Column:

@@ -24,5 +24,25 @@ def test_notices_headers_and_clean_texts(spark):
     assert len(rows) == len(got)
 
 
+def test_every_template_inside_a_paragraph_and_wrapped(spark):
+    texts, want = [], set()
+    for license, notice in TEMPLATES:
+        for k in range(20):
+            before, after = (" ".join(f"{side}{k}x{i}" for i in range(60)) for side in "ab")  # made-up text
+            for shown in (notice, notice.replace(" ", "\n"), notice.replace(" ", "\r\n> ", 2)):
+                want.add((len(texts), license))
+                texts.append((len(texts), f"{before} {shown} {after}"))
+    got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert want <= got
+
+
+def test_lookup_misses_no_text_that_holds_enough_of_a_template(spark):
+    notice = [f"n{i}" for i in range(24)]  # 20 shingles, of which 16 are enough
+    texts = [(i, " ".join(["x", *notice[i : i + 20], "y"])) for i in range(5)] + [(5, " ".join(notice[:19]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = find_licenses(docs, templates=[("own", " ".join(notice))]).collect()
+    assert {(r.doc_id, r.containment) for r in rows} == {(i, 0.8) for i in range(5)}
+
+
 def test_no_rows(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
