@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,35 +29,71 @@ BLOCK = set(
 )
 # Elements whose content is never article text.
 ASIDE = set(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template"
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template"
     " textarea title".split()
 )
 # Words of class, id or role attributes that mark such content in other elements.
 MARKED = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related"
-    " replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
+    " cookies disqus footer header masthead menu nav navbar navigation newsletter notice pagination popup promo promoted"
+    " related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Those of content that is often longer than the article.
+LONG = set("comment comments consent cookie cookies disqus replies respond".split())
+# Words of names that tell what a page or post has or allows, such as has-sidebar or comments-open.
+STATES = set("closed disabled enabled has no open with without".split())
 
 
-class _Lines(HTMLParser):
-    """Collects (text, counts, in_article) per block; `counts` is false for marked content."""
+def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The listed words in an element's names."""
+    found = set()
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.lower().split():
+                words = name.replace("_", "-").split("-")
+                if STATES.isdisjoint(words):
+                    # Page builders call any piece of content their widget, as in elementor-widget.
+                    found.update(w for i, w in enumerate(words) if w in MARKED and (w != "widget" or i == 0))
+    return found
+
+
+class _Element:
+    """An element, the lines from `first` up to `end` that stand in it, and which of article, main and h1 it holds."""
+
+    __slots__ = ("tag", "aside", "article", "link", "first", "end", "holds")
+
+    def __init__(self, tag: str, aside: bool, article: bool, link: bool, first: int) -> None:
+        self.tag, self.aside, self.article, self.link, self.first, self.end = tag, aside, article, link, first, first
+        self.holds: frozenset[str] = frozenset()
+
+
+class _Page(HTMLParser):
+    """Collects the text of each block, and the elements that a name or a form marks as no article text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, aside, in article
+        self.lines: list[str] = []
+        self.aside: list[bool] = []
+        self.article: list[bool] = []
+        self.prose: list[int] = []  # characters outside links
+        self.marked: list[tuple[_Element, bool]] = []  # in page order; whether it is often longer than the article
+        self.open = [_Element("", False, False, False, 0)]
         self.held: list[str] = []
-
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+        self.held_prose = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.held).split())
-        self.held = []
         if text:
-            aside, article = self._state()
-            self.lines.append((text, not aside, article))
+            self.lines.append(text)
+            self.aside.append(self.open[-1].aside)
+            self.article.append(self.open[-1].article)
+            self.prose.append(self.held_prose)
+        self.held, self.held_prose = [], 0
+
+    def _close_from(self, at: int) -> None:
+        for element in self.open[at:]:
+            element.end = len(self.lines)
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK or tag in ASIDE:
@@ -65,35 +102,70 @@ class _Lines(HTMLParser):
             self.held.append(" ")
         if tag in VOID:
             return
-        aside, article = self._state()
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = set(names.replace("-", " ").replace("_", " ").split())
+        if self.open[-1].tag == tag and tag in ("p", "li", "tr", "dt", "dd"):  # its end tag may be left out
+            self._close_from(-1)
+        outer = self.open[-1]
         # The header of an article holds its title; any other is the page's.
-        header = (tag == "header" or "header" in words) and not article and tag not in ("article", "main", "body", "html")
-        marked = tag not in ("html", "body") and bool(words & MARKED)
-        aside = aside or tag in ASIDE or header or marked
-        if not aside and self._ends_implied(tag):
-            self.open.pop()
-        self.open.append((tag, aside, article or tag in ("article", "main")))
-
-    def _ends_implied(self, tag: str) -> bool:
-        return bool(self.open) and self.open[-1][0] == tag and tag in ("p", "li", "tr", "dt", "dd")
+        aside = outer.aside or tag in ASIDE or (tag == "header" and not outer.article)
+        link = outer.link or (tag == "a" and any(key == "href" for key, _ in attrs))
+        element = _Element(tag, aside, outer.article or tag in ("article", "main"), link, len(self.lines))
+        self.open.append(element)
+        marks = _marks(attrs) if attrs and not aside and tag not in ("html", "body") else set()
+        if element.article:
+            marks.discard("header")
+        if marks or (tag == "form" and not aside):
+            self.marked.append((element, not marks.isdisjoint(LONG)))
+        if tag in ("article", "main", "h1"):
+            for around in reversed(self.open):
+                if tag in around.holds:
+                    break
+                around.holds |= {tag}
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK or tag in ASIDE:
             self._end_line()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                self._close_from(at)
                 break
 
     def handle_data(self, data: str) -> None:
         self.held.append(data)
+        if not self.open[-1].link:
+            self.held_prose += len(data.strip())
 
-    def finish(self) -> list[tuple[str, bool, bool]]:
+    def finish(self) -> None:
         self.close()
         self._end_line()
-        return self.lines
+        self._close_from(0)
+
+    def counted(self) -> list[bool]:
+        """Which lines may be article text: those outside menus and the like and outside marked elements.
+
+        A mark does not hold for an element around the page's main element, nor
+        for one with most of the page's prose if an article is inside or the
+        prose is long enough for one.  Comments may be longer than the article;
+        their mark falls only if the page's main element or title is inside.
+        """
+        counts = [not aside for aside in self.aside]
+
+        def leave_out(elements: list[_Element]) -> None:
+            done = 0
+            for element in elements:
+                if element.end > done:
+                    start = max(element.first, done)
+                    counts[start : element.end] = [False] * (element.end - start)
+                    done = element.end
+
+        leave_out([e for e, long in self.marked if long and e.holds.isdisjoint(("main", "h1"))])
+        before = [0, *accumulate(n if c else 0 for n, c in zip(self.prose, counts))]
+
+        def around_article(e: _Element) -> bool:
+            prose = before[e.end] - before[e.first]
+            return "main" in e.holds or (2 * prose > before[-1] and ("article" in e.holds or prose >= SURGE_CHARS))
+
+        leave_out([e for e, long in self.marked if not long and not around_article(e)])
+        return counts
 
 
 def between_surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[bool]:
@@ -117,13 +189,14 @@ def between_surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge
 
 def main_text(html: str | None) -> str:
     """Blocks of the page's article, one to a line; empty if there are none."""
-    reader = _Lines()
-    reader.feed(html or "")
-    lines = reader.finish()
-    if any(counts and article for _, counts, article in lines):
-        lines = [x for x in lines if x[2] and x[1]]  # the page says itself where its article is
-    keep = between_surge_and_dive([len(text) if counts else 0 for text, counts, _ in lines])
-    return "\n".join(text for (text, _, _), kept in zip(lines, keep) if kept)
+    page = _Page()
+    page.feed(html or "")
+    page.finish()
+    counts = page.counted()
+    keep = [c and article for c, article in zip(counts, page.article)]
+    if not any(keep):  # the page does not say itself where its article is
+        keep = between_surge_and_dive([len(text) if c else 0 for text, c in zip(page.lines, counts)])
+    return "\n".join(text for text, kept in zip(page.lines, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keys: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

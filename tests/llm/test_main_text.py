@@ -23,6 +23,30 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+LONG = "A made-up sentence that is long enough to count as the text of an article, and then some more."
+POST = f"<h1>Title</h1><p>{LONG}</p><p>End.</p>"
+WRAPPERS = [
+    '<div class="site has-sidebar">%s</div>',
+    '<div class="no-sidebar"><div id="comments-open">%s</div></div>',
+    '<div class="elementor-widget elementor-widget-text">%s</div>',
+    '<div class="social-page">%s</div>',
+    "<form id=f>%s</form>",
+]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("inner", ["<article>%s</article>", "<main>%s</main>", "<div>%s</div>"])
+def test_marks_around_the_article_do_not_hold(wrapper, inner):
+    rest = '<div class="related"><article>Other</article></div><div id="comments"><article><p>%s</p></article></div>' % (LONG * 3)
+    assert main_text(PAGE % (wrapper % (inner % POST + rest))) == f"Title\n{LONG}\nEnd."
+
+
+def test_marked_parts_stay_out_however_long():
+    menu = '<div class="menu">' + f"<p><a href=/x>{LONG}</a></p>" * 9 + "</div>"
+    comments = f'<div class="comment-list"><p>{LONG}</p><p>{LONG}</p></div>'
+    assert main_text(menu + f"<div>{POST}</div>" + comments) == f"Title\n{LONG}\nEnd."
+
+
 def test_short_lines_far_from_the_article_are_left_out():
     assert between_surge_and_dive([5, 0, 0, 0, 9, 90, 3, 0, 0, 0, 7]) == [False] * 4 + [True] * 3 + [False] * 4
 
