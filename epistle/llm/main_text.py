@@ -3,7 +3,8 @@
 Markup is stripped so that each block element gives one line.  Lines that
 belong to menus, notices and the like count as empty.  Sums of text length over
 a sliding window of lines surge where the article starts and dive to nothing
-where it ends; the text between is kept.
+where it ends; the text between is kept, with what else stands in the same
+element.  Pages that mark their article as such need no search: it is kept whole.
 """
 
 from __future__ import annotations
@@ -78,6 +79,7 @@ class _Page(HTMLParser):
         self.prose: list[int] = []  # characters outside links
         self.marked: list[tuple[_Element, bool]] = []  # in page order; whether it is often longer than the article
         self.open = [_Element("", False, False, False, 0)]
+        self.elements = self.open[:]
         self.held: list[str] = []
         self.held_prose = 0
 
@@ -110,6 +112,7 @@ class _Page(HTMLParser):
         link = outer.link or (tag == "a" and any(key == "href" for key, _ in attrs))
         element = _Element(tag, aside, outer.article or tag in ("article", "main"), link, len(self.lines))
         self.open.append(element)
+        self.elements.append(element)
         marks = _marks(attrs) if attrs and not aside and tag not in ("html", "body") else set()
         if element.article:
             marks.discard("header")
@@ -167,6 +170,12 @@ class _Page(HTMLParser):
         leave_out([e for e, long in self.marked if not long and not around_article(e)])
         return counts
 
+    def container(self, first: int, last: int) -> range:
+        """The lines of the smallest element around both lines that holds more than one."""
+        around = [e for e in self.elements if e.first <= first and last < e.end and e.end - e.first > 1]
+        smallest = min(around, key=lambda e: e.end - e.first, default=None)
+        return range(smallest.first, smallest.end) if smallest else range(first, last + 1)
+
 
 def between_surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[bool]:
     """Which lines lie between a surge of text and the next dive to none.
@@ -195,7 +204,13 @@ def main_text(html: str | None) -> str:
     counts = page.counted()
     keep = [c and article for c, article in zip(counts, page.article)]
     if not any(keep):  # the page does not say itself where its article is
-        keep = between_surge_and_dive([len(text) if c else 0 for text, c in zip(page.lines, counts)])
+        lengths = [len(text) if c else 0 for text, c in zip(page.lines, counts)]
+        keep = between_surge_and_dive(lengths)
+        dense = [i for i, kept in enumerate(keep) if kept]
+        dense = [i for i in dense if lengths[i] >= SURGE_CHARS] or dense
+        if dense:  # short lines beyond a list or an advert belong to the article that they share an element with
+            for i in page.container(dense[0], dense[-1]):
+                keep[i] = counts[i]
     return "\n".join(text for text, kept in zip(page.lines, keep) if kept)
 
 

@@ -47,6 +47,15 @@ def test_marked_parts_stay_out_however_long():
     assert main_text(menu + f"<div>{POST}</div>" + comments) == f"Title\n{LONG}\nEnd."
 
 
+@pytest.mark.parametrize("block", ["p", "div"])
+def test_short_text_after_lists_inside_the_article_is_kept(block):
+    related = '<ul class="related">' + "<li><a href=/x>Other page</a></li>" * 5 + "</ul>"
+    parts = ["Opening line.", LONG, "A closing paragraph of forty characters.", "The end."]
+    inner = related.join(f"<{block}>{x}</{block}>" for x in parts)
+    page = f'<div>Far away</div>{related}<div id="text">{inner}</div>{related}<div>Imprint</div>'
+    assert main_text(PAGE % page) == "\n".join(parts)
+
+
 def test_short_lines_far_from_the_article_are_left_out():
     assert between_surge_and_dive([5, 0, 0, 0, 9, 90, 3, 0, 0, 0, 7]) == [False] * 4 + [True] * 3 + [False] * 4
 
