@@ -53,7 +53,7 @@ def _runs(counts: Column, min_words: int, max_lines: int) -> Column:
 
 def line_runs(docs: DataFrame, text: str, key: str, min_words: int, max_lines: int) -> DataFrame:
     """(doc_id, at, n, fingerprint, whole): every run of every text."""
-    lines = F.transform(_lines(F.col(text)), lambda x: F.trim(x))
+    lines = F.transform(_lines(F.col(text)), lambda x: F.btrim(x, F.lit(" \t\r")))
     hashes = F.transform(lines, lambda x: F.xxhash64(x))
     counts = F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, r"\s+"))))
 
@@ -75,7 +75,7 @@ def without_repeated_lines(
 
     A run is the shortest stretch of whole lines with `min_words` words, or
     `max_lines` lines that are not all blank.  Lines are compared without outer
-    spaces.  The copy that stays is the first by key, then by line.  A null text
+    spaces, tabs and carriage returns.  The copy that stays is the first by key, then by line.  A null text
     stays null; a text whose every line is deleted becomes empty; rows that
     repeat a key with the same text are one document and do not delete each other.
     An existing column `removed_lines` is replaced.

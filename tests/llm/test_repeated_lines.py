@@ -42,5 +42,13 @@ def test_long_text_and_copies(spark):
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: body, 2: "own\nend", 3: ""}
 
 
+def test_copies_with_other_line_ends(spark):
+    lines = [f"line {i} of a made-up passage with some words" if i % 3 else "" for i in range(20)]
+    texts = ["\n".join(lines), "own\r\n" + "\r\n".join(lines) + "\r\nend\r\n", "\n".join(f"\t{x} \t" for x in lines)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "own\r\nend\r\n", 2: ""}
+
+
 def test_no_rows(spark):
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
