@@ -1,9 +1,8 @@
 """Deletion of runs of lines that stand earlier in the corpus.
 
-The unit is the shortest run of whole lines with enough words.  Each run is
-known by its smallest line hash - the winnowing fingerprint, which every copy
-of the run selects alike - and by the hash of all its lines, which extends the
-match from that line to both ends of the run.  Runs that overlap add up, so a
+The unit is the shortest run of whole lines with enough words.  Every run is a
+row, known by the hash of all its lines and by its smallest line hash, so that
+two different runs hardly ever count as one.  Runs that overlap add up, so a
 long repeated stretch is deleted from its first line to its last.
 """
 
