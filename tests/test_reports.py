@@ -29,7 +29,7 @@ def test_report_over_a_table_of_any_name_and_over_raw_files(spark, tmp_path):
     stored.write.parquet(str(tmp_path / "table"))
     for source, is_table in ((str(raw.parent), False), (str(tmp_path / "table"), True)):
         report = report_plans.mail_report(spark, source, stored=is_table)
-        assert {r.section for r in report.collect()} == {"daily", "top_broadcaster", "defects"}
+        assert {r.section for r in report.collect()} == {"daily", "top_broadcast", "defects"}
 
 
 def test_mail_report_sections(spark, tmp_path):
@@ -38,7 +38,7 @@ def test_mail_report_sections(spark, tmp_path):
     rec = jobs.extract_mail_records(spark, folder)
     assert section(report, "daily", ["name", "day", "n"]) == rows(traffic.daily_counts(rec))
     assert section(report, "top_direct", ["name", "n"]) == rows(traffic.top_direct_recipient(rec))
-    assert section(report, "top_broadcaster", ["name", "n"]) == rows(traffic.top_broadcaster(rec))
+    assert section(report, "top_broadcast", ["name", "n"]) == rows(traffic.top_broadcaster(rec))
     cols = ["rank", "original_filename", "reply_filename", "lag_ms"]
     assert section(report, "thread_replies", cols) == rows(replies.fastest(replies.thread_replies(rec)))
     assert section(report, "first_replies", cols) == rows(
@@ -47,6 +47,8 @@ def test_mail_report_sections(spark, tmp_path):
     got = report.where(F.col("section") == "defects").orderBy("rank").select("filename", "defect").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in defects.defect_sample(rec).collect()]
     assert report.where((F.col("section") == "daily") & F.col("rank").isNotNull()).count() == 0
+    names = {"daily", "top_direct", "top_broadcast", "thread_replies", "first_replies", "defects"}
+    assert {r.section for r in report.select("section").distinct().collect()} == names
 
 
 def test_mail_report_script_sections(spark):
@@ -59,3 +61,5 @@ def test_mail_report_script_sections(spark):
         extract.header_defects(jobs.archived_messages(spark, folder))
     )
     assert section(report, "daily", ["name", "day", "n"]) == rows(traffic.daily_counts(rec))
+    names = {"daily", "top_direct", "top_broadcast", "word_replies"}  # no header block here is broken
+    assert {r.section for r in report.select("section").distinct().collect()} == names
