@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistle.llm.centroids import cluster_vectors
+from epistle.llm.fill_in_middle import fill_in_middle, original_text
 from epistle.llm.language import identify, train
 from epistle.llm.leaks import benchmark_leaks
 from epistle.llm.licenses import find_licenses
@@ -20,8 +22,10 @@ from epistle.llm.repeated_bytes import remove_repeated_bytes
 from epistle.llm.repeated_lines import without_repeated_lines
 from epistle.llm.token_counts import count_tokens
 from epistle.llm.unigram import Vocabulary, encode_texts
+from epistle.llm.url_rules import judge_urls
 
 CONTEXT_TOKENS = 4096
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +91,36 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the sums of these distances and a digest of the centroid."""
+    rows, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    sums = rows.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(20,0)")).alias("n"))
+    inertia = {r.cluster: int(r.n) for r in sums.collect()}  # one number per centroid
+    named = [(i, inertia[i], sum(inertia.values()), ",".join(map(str, centroids[i]))) for i in inertia]
+    per_cluster = spark.createDataFrame(named, "cluster int, cluster_inertia long, inertia long, components string")
+    per_cluster = per_cluster.withColumn("centroid_sha256", F.sha2("components", 256)).drop("components")
+    return rows.join(F.broadcast(per_cluster), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is allowed, and the rule that says so."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, with digests of the example and of the text it gives back."""
+    found = fill_in_middle(_table(spark, folder, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
