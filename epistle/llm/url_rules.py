@@ -95,6 +95,8 @@ def fitting_rules(
 def _shared_file(spark: SparkSession, data: bytes) -> str:
     """Put the bytes where every executor fetches them once; returns the file's name there."""
     name = f"url-rules-{xxhash.xxh3_128_hexdigest(data)}"
+    if any(known.endswith(name) for known in spark.sparkContext.listFiles):
+        return name
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark, 'url-rules')}/{name}")
     out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
     for at in range(0, len(data), 1 << 24):

@@ -33,7 +33,7 @@ def test_equals_trying_every_rule(spark):
     table = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, rule string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(table, RULES).collect()}
     assert got == {i: plain_verdict(u) for i, u in enumerate(urls)}
-    assert judge_urls(table.limit(0), RULES).count() == 0
+    assert judge_urls(table.limit(0), RULES).count() == 0  # the same list again in one session
     assert {r.verdict for r in judge_urls(table.union(table), [], "block").collect()} == {"block"}
     with pytest.raises(ValueError):
         judge_urls(table, [("a.org/", "allow"), ("A.org/", "block")])
