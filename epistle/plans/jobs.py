@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epistle.functions.headers import message_body
 from epistle.operators import (
     archive,
+    circles,
     defects,
     directory,
     extract,
@@ -351,6 +352,14 @@ def correspondent_rank(spark, folder):
     return graph.correspondent_rank(stored_messages(spark, folder))
 
 
+def correspondent_communities(spark, folder):
+    return circles.correspondent_communities(stored_messages(spark, folder))
+
+
+def core_correspondents(spark, folder):
+    return circles.core_correspondents(stored_rows(spark, folder))
+
+
 # --- keeping the record table right -------------------------------------------------
 
 
