@@ -9,7 +9,9 @@ of messages and their mean length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.functions.headers import decode_encoded_words, header_block, header_value, message_body, unfold
@@ -22,14 +24,18 @@ SATURATION = 1.2
 LENGTH_SHARE = 0.75
 
 
-def word_index(files: DataFrame) -> DataFrame:
-    """(word, filename, uses, length) of every non-empty message; length is its number of words."""
+def _words(files: DataFrame) -> DataFrame:
+    """(filename, words) of every non-empty message: its subject's words, then its body's, in lower case."""
     subject = decode_encoded_words(header_value(unfold(header_block(F.col("content"))), "subject"))
     text = F.concat(F.coalesce(subject, F.lit("")), F.lit(" "), message_body(F.col("content")))
     words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), F.lower)
+    return files.where(F.col("content") != "").select("filename", words.alias("words"))
+
+
+def word_index(files: DataFrame) -> DataFrame:
+    """(word, filename, uses, length) of every non-empty message; length is its number of words."""
     return (
-        files.where(F.col("content") != "")
-        .select("filename", words.alias("words"))
+        _words(files)
         .select(
             "filename",
             F.size("words").cast("long").alias("length"),
@@ -47,10 +53,15 @@ def write_word_index(files: DataFrame, path: str) -> None:
     index.write.mode("errorifexists").parquet(path)
 
 
+def query_words(spark: SparkSession, query: str) -> list[str]:
+    """The words of a query, split and lowered as those of messages are."""
+    words = F.transform(F.regexp_extract_all(F.lit(query), F.lit(_WORD), 0), F.lower)
+    return spark.range(1).select(words.alias("w")).first()["w"]
+
+
 def search_index(index: DataFrame, query: str) -> DataFrame:
     """Messages with any word of `query`, best first: filename, matched (distinct query words), score."""
-    wanted = F.array_distinct(F.transform(F.regexp_extract_all(F.lit(query), F.lit(_WORD), 0), F.lower))
-    terms = [w for w in index.sparkSession.range(1).select(wanted.alias("w")).first()["w"]]
+    terms = list(dict.fromkeys(query_words(index.sparkSession, query)))
     hits = index.where(F.col("word").isin(terms))
     messages = index.where(F.col("word") == WHOLE_MESSAGE).agg(
         F.count(F.lit(1)).alias("messages"), F.avg("length").alias("mean_length")
@@ -68,3 +79,40 @@ def search_index(index: DataFrame, query: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("matched"), F.sum(weight).alias("score"))
         .orderBy(F.col("score").desc(), "filename")
     )
+
+
+def position_index(files: DataFrame) -> DataFrame:
+    """(word, filename, positions) of every non-empty message; its words are numbered from 1 in reading order."""
+    each = _words(files).select("filename", F.posexplode("words").alias("place", "word"))
+    places = F.sort_array(F.collect_list(F.col("place") + 1))
+    return each.groupBy("word", "filename").agg(places.alias("positions"))
+
+
+def write_position_index(files: DataFrame, path: str) -> None:
+    """Write the word positions of `files` (filename, content) to a new folder, sorted by word."""
+    index = position_index(files).repartitionByRange("word", "filename").sortWithinPartitions("word", "filename")
+    index.write.mode("errorifexists").parquet(path)
+
+
+def _moved_back(positions: Column, offset: int) -> Column:
+    return F.transform(positions, lambda p: p - offset)
+
+
+def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
+    """Messages that hold the words of `phrase` one directly after another: filename, occurrences, first_position.
+
+    Only the phrase's words are read from the index.  Each word's positions are
+    moved back by its place in the phrase; where all words then have a position
+    in common, the phrase starts.  A phrase without words finds nothing.
+    """
+    words = query_words(index.sparkSession, phrase)
+    places = {w: [i for i, other in enumerate(words) if other == w] for w in words}
+    hits = index.where(F.col("word").isin(list(places)))
+    starts = F.lit(None).cast("array<int>")
+    for word, offsets in places.items():
+        moved = [_moved_back(F.col("positions"), offset) for offset in offsets]
+        starts = F.when(F.col("word") == word, reduce(F.array_intersect, moved)).otherwise(starts)
+    per_word = hits.select("filename", starts.alias("starts")).groupBy("filename").agg(F.collect_list("starts").alias("all"))
+    together = F.reduce(F.slice("all", 2, max(len(places), 1)), F.get("all", F.lit(0)), F.array_intersect)
+    found = per_word.where(F.size("all") == len(places)).select("filename", together.alias("starts")).where("size(starts) > 0")
+    return found.select("filename", F.size("starts").cast("long").alias("occurrences"), F.array_min("starts").cast("long").alias("first_position"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epistle.functions.headers import message_body
 from epistle.operators import (
     archive,
+    audience,
     circles,
     defects,
     directory,
@@ -24,8 +25,10 @@ from epistle.operators import (
     models,
     quotes,
     replies,
+    rhythm,
     search,
     sketches,
+    spread,
     traffic,
     words,
 )
@@ -213,6 +216,17 @@ def address_directory(spark, folder):
     return directory.address_directory(stored_messages(spark, folder))
 
 
+def mail_sittings(spark, folder, gap_ms: int = rhythm.SITTING_GAP_MS):
+    return rhythm.mail_sittings(stored_messages(spark, folder), gap_ms)
+
+
+def period_audience(spark, folder, summaries: str | None = None):
+    """Store one audience summary per sender and day, then answer every month, year and the whole from them."""
+    target = summaries or work_dir(spark, "daily-audience")
+    audience.daily_audience(stored_messages(spark, folder)).write.parquet(target)
+    return audience.audience(spark.read.parquet(target), audience.calendar_periods(F.col("day")))
+
+
 # --- raw archive files -------------------------------------------------------------
 
 
@@ -282,6 +296,13 @@ def search_messages(spark, folder, query: str = "budget call tomorrow", index: s
     return search.search_index(spark.read.parquet(target), query)
 
 
+def phrase_search(spark, folder, phrase: str = "morning report", index: str | None = None):
+    """Write the word positions of all messages as a table and find the phrase in it."""
+    target = index or work_dir(spark, "position-index")
+    search.write_position_index(archived_messages(spark, folder), target)
+    return search.find_phrase(spark.read.parquet(target), phrase)
+
+
 def reply_quote_check(spark, folder):
     """Extract records with the subjects they quote, once, and check every reply definition against them."""
     files = archived_messages(spark, folder).withColumn("quoted", quotes.quoted_subjects(message_body(F.col("content"))))
@@ -360,6 +381,10 @@ def core_correspondents(spark, folder):
     return circles.core_correspondents(stored_rows(spark, folder))
 
 
+def reachable_people(spark, folder, source: str | None = None, since: int | None = None):
+    return spread.reachable_people(stored_messages(spark, folder), source, since)
+
+
 # --- keeping the record table right -------------------------------------------------
 
 
