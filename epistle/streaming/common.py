@@ -78,3 +78,40 @@ def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     """The values of each key from the most recent batch that reported it."""
     latest = F.max_by(F.struct(*values), "batch_id")
     return updates.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+class UpdateTable:
+    """The current values of a stream's keys: a snapshot and the batches after it.
+
+    Each batch appends the values that it changed.  After `batches` of them the
+    next one first writes a snapshot of all values so far and then starts a new
+    section, so a read opens one snapshot and less than `batches` + 1 batches,
+    however long the stream has run.  `batches` must stay the same for a folder.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, keys: list[str], batches: int = 100):
+        self.root, self.schema, self.keys, self.batches = root.rstrip("/"), schema, keys, batches
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Write the changed values of one batch, once, and the snapshot before it if one is due."""
+        section, snapshots = batch_id // self.batches, f"{self.root}/snapshots"
+        if section and not committed_attempts(changed.sparkSession, snapshots, section):
+            write_batch(self.read(changed.sparkSession, before=section), snapshots, section)
+        write_batch(changed, f"{self.root}/section={section}", batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current values, or those at the end of the last section before the given one."""
+        sections = [s for s in self._sections(spark) if before is None or s < before]
+        last = max(sections, default=0)
+        # A snapshot's number is never greater than that of a batch after it, so the batches win.
+        rows = read_batches(spark, f"{self.root}/snapshots", self.schema, last)
+        rows = rows.unionByName(read_batches(spark, f"{self.root}/section={last}", self.schema))
+        return latest_per_key(rows, self.keys, [f.name for f in self.schema.fields if f.name not in self.keys])
+
+    def _sections(self, spark: SparkSession) -> list[int]:
+        """Sections with a committed batch."""
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/section=*")
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        numbers = sorted((int(f.getPath().getName().partition("=")[2]) for f in found), reverse=True)
+        newest = next((n for n in numbers if committed_attempts(spark, f"{self.root}/section={n}")), None)
+        return [n for n in numbers if newest is not None and n <= newest]

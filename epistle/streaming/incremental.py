@@ -1,9 +1,9 @@
-"""Streaming jobs with their own state: hourly windows with a late-data rule, and thread replies.
+"""Hourly traffic windows over arriving records, under two rules for late data.
 
-Both run as `foreachBatch` steps over the arriving records.  Their state
-(open windows and the largest date seen; keyed deliveries) is stored in
-batch-id folders, and every output folder is written once per batch id, so a
-replayed batch after a failure changes nothing.
+The windows judged per file run as `foreachBatch` steps.  Their state (open
+windows and the largest date seen) is stored in batch-id folders, and every
+output folder is written once per batch id, so a replayed batch after a failure
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epistle.operators.replies import THREAD_LAG_MS, scan_thread_pairs, thread_edges, with_context
 from epistle.streaming.common import committed_attempts, file_stream, read_batches, write_batch
 from epistle.streaming.jobs import _records, _trigger
 
@@ -130,86 +129,6 @@ def read_late_files(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, _sub(output, "late"), _LATE_SCHEMA).drop("batch_id")
 
 
-# --- thread replies ---------------------------------------------------------------------------
-
-_EDGE_SCHEMA = T.StructType(
-    [
-        T.StructField("filename", T.StringType()),
-        T.StructField("sender", T.StringType()),
-        T.StructField("recipient", T.StringType()),
-        T.StructField("thread", T.StringType()),
-        T.StructField("date", T.LongType()),
-        T.StructField("lo", T.StringType()),
-        T.StructField("hi", T.StringType()),
-        T.StructField("bucket", T.LongType()),
-    ]
-)
-_KEYS = ["thread", "lo", "hi", "bucket"]
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("original_filename", T.StringType()),
-        T.StructField("reply_filename", T.StringType()),
-        T.StructField("lag_ms", T.LongType()),
-        T.StructField("thread", T.StringType()),
-        T.StructField("lo", T.StringType()),
-        T.StructField("hi", T.StringType()),
-        T.StructField("bucket", T.LongType()),
-    ]
-)
-_TOUCHED_SCHEMA = T.StructType([f for f in _EDGE_SCHEMA.fields if f.name in _KEYS])
-
-
-def _reply_batch(spark: SparkSession, output: str, max_lag_ms: int):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if committed_attempts(spark, _sub(output, "touched"), batch_id):
-            return
-        new_edges = thread_edges(batch, max_lag_ms).select(*[f.name for f in _EDGE_SCHEMA.fields])
-        # Stored by day bucket, so later batches read only the buckets they touch.
-        write_batch(new_edges, _sub(output, "edges"), batch_id, partition_by=["bucket"])
-        fresh = read_batches(spark, _sub(output, "edges"), _EDGE_SCHEMA, batch_id)
-        # A new delivery changes the pairs of its own group and, through the
-        # context copies, of the same group in the next bucket.
-        touched = with_context(fresh, max_lag_ms).select(*_KEYS).distinct().persist()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        needed = sorted({b for x in buckets for b in (x, x - 1)})
-        stored = read_batches(spark, _sub(output, "edges"), _EDGE_SCHEMA).where(
-            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed)
-        ).drop("batch_id")
-        keyed = with_context(stored, max_lag_ms).join(touched, _KEYS, "left_semi")
-        pairs = scan_thread_pairs(keyed, max_lag_ms).select(*[f.name for f in _PAIR_SCHEMA.fields])
-        write_batch(pairs, _sub(output, "pairs"), batch_id)
-        write_batch(touched, _sub(output, "touched"), batch_id)
-        touched.unpersist()
-
-    return process
-
-
-def start_thread_replies(
-    spark: SparkSession, landing: str, output: str, checkpoint: str,
-    max_lag_ms: int = THREAD_LAG_MS, files_per_batch: int | None = None, once: bool = True, raw: bool = False,
-) -> StreamingQuery:
-    """Detect thread-scan replies as records arrive, in any arrival order.
-
-    Deliveries are stored keyed by (thread, pair, day bucket).  Each batch
-    re-scans only the groups its deliveries fall in, reading just the buckets
-    involved, and appends the pairs of those groups as their newest version;
-    an original arriving after its reply is therefore matched when it comes.
-    """
-    rec = _records(file_stream(spark, landing, files_per_batch, raw))
-    writer = rec.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _reply_batch(spark, output, max_lag_ms)
-    )
-    return _trigger(writer, once).start()
-
-
-def read_thread_replies(spark: SparkSession, output: str) -> DataFrame:
-    """Current pairs: for each group, the pairs of the latest batch that re-scanned it."""
-    touched = read_batches(spark, _sub(output, "touched"), _TOUCHED_SCHEMA)
-    newest = touched.groupBy(*_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    pairs = read_batches(spark, _sub(output, "pairs"), _PAIR_SCHEMA)
-    return pairs.join(newest, _KEYS + ["batch_id"], "left_semi").select("original_filename", "reply_filename", "lag_ms")
-
-
 def start_event_time_windows(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     watermark: str = "2 days", files_per_batch: int | None = None, once: bool = True, raw: bool = False,

@@ -17,7 +17,7 @@ from epistle.functions.headers import header_block, structure_defects
 from epistle.operators.extract import extract_mail
 from epistle.schema import MAIL_RECORD_SCHEMA, RECORD_COLUMNS
 from epistle.sources.files import MESSAGE_SUFFIX
-from epistle.streaming.common import file_stream, latest_per_key, read_batches, write_batch
+from epistle.streaming.common import UpdateTable, file_stream
 
 
 def _records(files: DataFrame, keep=()) -> DataFrame:
@@ -58,14 +58,17 @@ _COUNT_SCHEMA = T.StructType(
 )
 
 
+def _daily_table(output: str) -> UpdateTable:
+    return UpdateTable(output, _COUNT_SCHEMA, ["name", "day"])
+
+
 def start_daily_counts(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, once: bool = True, raw: bool = False,
 ) -> StreamingQuery:
     """Keep messages received per (name, day) current; late files simply add to their day.
 
-    A stateful streaming aggregate; each batch's changed counts are written
-    under its batch id and the latest count per key is the current value.
+    A stateful streaming aggregate; each batch writes the counts that it changed.
     """
     received = _records(file_stream(spark, landing, files_per_batch, raw)).select(
         F.explode("recipients").alias("name"), "day"
@@ -74,16 +77,13 @@ def start_daily_counts(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
+        .foreachBatch(_daily_table(output).write)
     )
     return _trigger(writer, once).start()
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    updates = read_batches(spark, output, _COUNT_SCHEMA)
-    return latest_per_key(updates, ["name", "day"], ["n"]).orderBy(
-        F.col("name").asc(), F.col("day").asc_nulls_last()
-    )
+    return _daily_table(output).read(spark).orderBy(F.col("name").asc(), F.col("day").asc_nulls_last())
 
 
 # --- leaders ------------------------------------------------------------------------------
@@ -93,6 +93,10 @@ _LEADER_SCHEMA = T.StructType(
 )
 
 
+def _leader_table(output: str) -> UpdateTable:
+    return UpdateTable(output, _LEADER_SCHEMA, ["role", "name"])
+
+
 def start_leaders(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, once: bool = True, raw: bool = False,
@@ -108,15 +112,14 @@ def start_leaders(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id))
+        .foreachBatch(_leader_table(output).write)
     )
     return _trigger(writer, once).start()
 
 
 def read_leaders(spark: SparkSession, output: str) -> DataFrame:
     """Current top direct recipient and top broadcaster; ties to the smallest name."""
-    current = latest_per_key(read_batches(spark, output, _LEADER_SCHEMA), ["role", "name"], ["n"])
-    best = current.groupBy("role").agg(F.min(F.struct((-F.col("n")).alias("neg"), "name")).alias("b"))
+    best = _leader_table(output).read(spark).groupBy("role").agg(F.min(F.struct((-F.col("n")).alias("neg"), "name")).alias("b"))
     return best.select("role", F.col("b.name").alias("name"), (-F.col("b.neg")).alias("n"))
 
 
@@ -125,6 +128,10 @@ def read_leaders(spark: SparkSession, output: str) -> DataFrame:
 _LABEL_SCHEMA = T.StructType([T.StructField("defect", T.StringType()), T.StructField("files", T.LongType())])
 
 
+def _label_table(counts: str) -> UpdateTable:
+    return UpdateTable(counts, _LABEL_SCHEMA, ["defect"])
+
+
 def _labelled(spark: SparkSession, landing: str, files_per_batch: int | None, raw: bool) -> DataFrame:
     files = file_stream(spark, landing, files_per_batch, raw).select(
         "path", "content", structure_defects(header_block(F.col("content"))).alias("structure")
@@ -152,11 +159,11 @@ def start_defect_monitor(
     q2 = _trigger(
         per_label.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/counts")
-        .foreachBatch(lambda df, batch_id: write_batch(df, counts, batch_id)),
+        .foreachBatch(_label_table(counts).write),
         once,
     ).start()
     return q1, q2
 
 
 def read_defect_counts(spark: SparkSession, counts: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, counts, _LABEL_SCHEMA), ["defect"], ["files"])
+    return _label_table(counts).read(spark)
