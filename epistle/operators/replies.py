@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from epistle.functions.headers import utc_datetime
 from epistle.functions.text import duration_text, instant_text, subject_words, thread_key, words_contained
 from epistle.operators.traffic import delivery_edges
+from epistle.sources.steps import written_step
 
 THREAD_LAG_MS = 20 * 60 * 1000
 CANDIDATE_LAG_MS = 60 * 60 * 1000
@@ -168,10 +169,12 @@ _FIRST_KEY = ["original_date", "original_subject", "original_sender", "reply_sen
 def first_replies(candidates: DataFrame) -> DataFrame:
     """Candidates with the smallest lag of their (original date, subject, sender, replier) group.
 
-    The group minimum is a map-side-combined aggregate; the rows are then kept
-    by a semi-join on the group key plus the lag, so a huge group is spread by
-    its lag values instead of landing in one task.
+    The candidates are written first, so their join runs once.  The group
+    minimum is a map-side-combined aggregate; the rows are then kept by a
+    semi-join on the group key plus the lag, so a huge group is spread by its
+    lag values instead of landing in one task.
     """
+    candidates = written_step(candidates, "reply-candidates")
     best = candidates.groupBy(*_FIRST_KEY).agg(F.min("lag_ms").alias("lag_ms"))
     return candidates.join(best, _FIRST_KEY + ["lag_ms"], "left_semi").select(*PAIR_COLUMNS, "lag_ms")
 
