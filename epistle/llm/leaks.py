@@ -42,6 +42,16 @@ def blocks(bits: str, radius: int) -> Column:
     return F.posexplode(F.array(*cuts)).alias("block", "value")
 
 
+def block_pairs(windows: DataFrame, asked: DataFrame, radius: int) -> DataFrame:
+    """Windows (doc_id, start, item, bits) with their item's `asked_bits`, one row per block that both share.
+
+    A window meets only the item of which it holds enough shingles, so their
+    number grows with the matches and not with windows times items.
+    """
+    index = asked.select("item", "asked_bits", blocks("asked_bits", radius))
+    return windows.select("doc_id", "start", "item", "bits", blocks("bits", radius)).join(index, ["item", "block", "value"])
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Shared over all shingles, each weighted by how often it occurs."""
     common = F.array_intersect(a, b)
@@ -73,7 +83,8 @@ def benchmark_leaks(
     or more.  Case and punctuation do not matter.  start_word counts from 0.
     Items and documents without words match nothing; items shorter than a
     shingle match only texts of exactly these words.  Repeated items and
-    repeated documents give one row; of equal windows the first is given.
+    repeated documents give one row; of equal windows the first is given.  An empty
+    table on either side gives an empty one; other columns are ignored.
     """
     asked = items.select(F.col(item_key).alias("item_id"), shingle_hashes(F.col(item_text), shingle_words).alias("asked"))
     asked = asked.where(F.size("asked") > 0).distinct()
@@ -96,26 +107,26 @@ def benchmark_leaks(
         spans = F.filter(spans, lambda s: s["low"] <= s["high"])
         return F.flatten(F.transform(spans, lambda s: F.sequence(F.greatest(s["low"], F.lit(0)), s["high"])))
 
-    near = met.where(F.size("at") >= enough).select("doc_id", "n", F.explode(bound(F.col("at"), starts)).alias("start"))
-    near = near.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("near"))
+    near = met.where(F.size("at") >= enough).select("doc_id", "item", "n", F.explode(bound(F.col("at"), starts)).alias("start"))
+    near = near.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "item")).alias("near"))
     near = stored(near, "benchmark-suspects")
 
+    # Suspects are few beside the texts, and hashing them spares sorting all texts.
     windows = texts.join(near.hint("shuffle_hash"), "doc_id")
     windows = windows.select("doc_id", "near", shingle_hashes(F.col("text"), shingle_words).alias("all"))
 
     def cut(every: Column) -> Column:
-        return F.transform("near", lambda w: F.struct(w["start"], w["n"], F.slice(every, w["start"] + 1, w["n"]).alias("own")))
+        return F.transform("near", lambda w: F.struct(w["start"], w["item"], F.slice(every, w["start"] + 1, w["n"]).alias("own")))
 
     windows = windows.select("doc_id", F.explode(bound(F.col("all"), cut)).alias("w")).select("doc_id", "w.*")
     windows = windows.where(F.size("own") > 0).withColumn("bits", fingerprint(F.col("own")))
     windows = stored(windows, "benchmark-windows")
 
-    index = asked.select("item", "n", "asked_bits", blocks("asked_bits", radius))
-    pairs = windows.select("doc_id", "start", "n", "bits", blocks("bits", radius)).join(index, ["n", "block", "value"])
+    pairs = block_pairs(windows, asked, radius)
     apart = F.bit_count(F.col("bits").bitwiseXOR(F.col("asked_bits")))
-    pairs = pairs.where(apart <= radius).select("doc_id", "start", "n", "item", apart.alias("differing_bits")).distinct()
+    pairs = pairs.where(apart <= radius).select("doc_id", "start", "item", apart.alias("differing_bits")).distinct()
 
-    checked = pairs.join(windows.select("doc_id", "start", "n", "own"), ["doc_id", "start", "n"])
+    checked = pairs.join(windows.select("doc_id", "start", "item", "own"), ["doc_id", "start", "item"])
     checked = checked.join(asked.select("item", "item_id", "asked"), "item")
     checked = checked.withColumn("similarity", similarity(F.col("own"), F.col("asked"))).where(F.col("similarity") >= least)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("first"), (-F.col("differing_bits")).alias("close")))

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from epistle.llm.leaks import benchmark_leaks
+from epistle.llm.leaks import benchmark_leaks, block_pairs
 
 
 def shingles(text):
@@ -43,3 +43,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     assert benchmark_leaks(none, items).count() == 0
     assert benchmark_leaks(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
+
+
+def test_windows_meet_only_their_own_item(spark):
+    windows = spark.createDataFrame([(d, 0, d % 5, d * 7) for d in range(50)], "doc_id long, start int, item long, bits long")
+    asked = spark.createDataFrame([(i, 0) for i in range(5)], "item long, asked_bits long")
+    pairs = block_pairs(windows, asked, radius=3).select("doc_id", "item").distinct().collect()
+    assert sorted((r.doc_id, r.item) for r in pairs) == [(d, d % 5) for d in range(50)]
