@@ -26,7 +26,6 @@ ORDER = 5  # characters per sequence, the predicted one included
 CHAR_BITS = 12  # code points above 4,095 share codes, so five characters fit into one long
 SEGMENT = 1 << 18  # characters scored at once
 APART = re.compile(r"[\s\d_!-/:-@\[-`{-¿‐-⁞]+")  # white space, digits and punctuation
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _padded(text: str) -> str:
@@ -230,7 +229,7 @@ def identify(docs: DataFrame, model: CharacterModels | None, text: str = "text",
         models = shared.value
         for batch in batches:
             texts = [t.as_py() for t in batch.column(1)]
-            known = [i for i, t in enumerate(texts) if models and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if models and t and any(map(str.isalpha, t))]
             names = [UNKNOWN] * len(texts)
             score, entropy, rejected = [0.0] * len(texts), [None] * len(texts), [True] * len(texts)
             if known:

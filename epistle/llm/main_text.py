@@ -3,8 +3,8 @@
 Markup is stripped so that each block element gives one line.  Lines that
 belong to menus, notices and the like count as empty.  Sums of text length over
 a sliding window of lines surge where the article starts and dive to nothing
-where it ends; the text between is kept, with what else stands in the same
-element.  Pages that mark their article as such need no search: it is kept whole.
+where it ends.  The text between shows which element holds the article, and what
+else stands in that element is kept with it, such as short lines beyond a list.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ MARKED = set(
 )
 # Those of content that is often longer than the article.
 LONG = set("comment comments consent cookie cookies disqus replies respond".split())
+# Those of lists of links.
+LINKS = set("breadcrumb breadcrumbs menu nav navbar navigation pagination related share sharing social".split())
 # Words of names that tell what a page or post has or allows, such as has-sidebar or comments-open.
 STATES = set("closed disabled enabled has no open with without".split())
 
@@ -61,11 +63,12 @@ def _marks(attrs: list[tuple[str, str | None]]) -> set[str]:
 class _Element:
     """An element, the lines from `first` up to `end` that stand in it, and which of article, main and h1 it holds."""
 
-    __slots__ = ("tag", "aside", "article", "link", "first", "end", "holds")
+    __slots__ = ("tag", "aside", "article", "link", "first", "end", "holds", "marks")
 
     def __init__(self, tag: str, aside: bool, article: bool, link: bool, first: int) -> None:
         self.tag, self.aside, self.article, self.link, self.first, self.end = tag, aside, article, link, first, first
         self.holds: frozenset[str] = frozenset()
+        self.marks: set[str] = set()
 
 
 class _Page(HTMLParser):
@@ -104,8 +107,14 @@ class _Page(HTMLParser):
             self.held.append(" ")
         if tag in VOID:
             return
-        if self.open[-1].tag == tag and tag in ("p", "li", "tr", "dt", "dd"):  # its end tag may be left out
+        if self.open[-1].tag == tag and tag in ("li", "tr", "dt", "dd"):  # its end tag may be left out
             self._close_from(-1)
+        elif tag in BLOCK:  # which ends a paragraph, as that holds no blocks
+            at = len(self.open) - 1
+            while at and self.open[at].tag not in BLOCK:
+                at -= 1
+            if self.open[at].tag == "p":
+                self._close_from(at)
         outer = self.open[-1]
         # The header of an article holds its title; any other is the page's.
         aside = outer.aside or tag in ASIDE or (tag == "header" and not outer.article)
@@ -117,6 +126,7 @@ class _Page(HTMLParser):
         if element.article:
             marks.discard("header")
         if marks or (tag == "form" and not aside):
+            element.marks = marks
             self.marked.append((element, not marks.isdisjoint(LONG)))
         if tag in ("article", "main", "h1"):
             for around in reversed(self.open):
@@ -149,6 +159,8 @@ class _Page(HTMLParser):
         for one with most of the page's prose if an article is inside or the
         prose is long enough for one.  Comments may be longer than the article;
         their mark falls only if the page's main element or title is inside.
+        Within an article, a name for a list of links does not hold for text
+        that is mostly no links, such as the menu of a restaurant.
         """
         counts = [not aside for aside in self.aside]
 
@@ -167,14 +179,22 @@ class _Page(HTMLParser):
             prose = before[e.end] - before[e.first]
             return "main" in e.holds or (2 * prose > before[-1] and ("article" in e.holds or prose >= SURGE_CHARS))
 
-        leave_out([e for e, long in self.marked if not long and not around_article(e)])
+        def is_told(e: _Element) -> bool:
+            span = slice(e.first, e.end)
+            return e.article and bool(e.marks) and e.marks <= LINKS and 2 * sum(self.prose[span]) > sum(map(len, self.lines[span]))
+
+        leave_out([e for e, long in self.marked if not long and not around_article(e) and not is_told(e)])
         return counts
 
     def container(self, first: int, last: int) -> range:
-        """The lines of the smallest element around both lines that holds more than one."""
+        """The lines of the element around both lines that holds the article.
+
+        That is the outermost article or main element, or else the smallest element with more than one line.
+        """
         around = [e for e in self.elements if e.first <= first and last < e.end and e.end - e.first > 1]
-        smallest = min(around, key=lambda e: e.end - e.first, default=None)
-        return range(smallest.first, smallest.end) if smallest else range(first, last + 1)
+        named = [e for e in around if e.tag in ("article", "main")]
+        best = max(named, key=lambda e: e.end - e.first) if named else min(around, key=lambda e: e.end - e.first, default=None)
+        return range(best.first, best.end) if best else range(first, last + 1)
 
 
 def between_surge_and_dive(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[bool]:
@@ -202,15 +222,17 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.finish()
     counts = page.counted()
-    keep = [c and article for c, article in zip(counts, page.article)]
-    if not any(keep):  # the page does not say itself where its article is
-        lengths = [len(text) if c else 0 for text, c in zip(page.lines, counts)]
-        keep = between_surge_and_dive(lengths)
-        dense = [i for i, kept in enumerate(keep) if kept]
-        dense = [i for i in dense if lengths[i] >= SURGE_CHARS] or dense
-        if dense:  # short lines beyond a list or an advert belong to the article that they share an element with
-            for i in page.container(dense[0], dense[-1]):
-                keep[i] = counts[i]
+    told = [c and article for c, article in zip(counts, page.article)]
+    is_told = any(told)
+    if is_told:  # the page itself says where to look
+        counts = told
+    lengths = [len(text) if c else 0 for text, c in zip(page.lines, counts)]
+    keep = between_surge_and_dive(lengths)
+    dense = [i for i, kept in enumerate(keep) if kept]
+    dense = [i for i in dense if lengths[i] >= SURGE_CHARS] or dense
+    if dense:
+        around = page.container(dense[0], dense[-1])
+        keep = [c if i in around else kept and not is_told for i, (c, kept) in enumerate(zip(counts, keep))]
     return "\n".join(text for text, kept in zip(page.lines, keep) if kept)
 
 

@@ -42,13 +42,23 @@ def test_held_out_texts(spark, model):
 
 def test_odd_texts(spark, model):
     long = " ".join(WORDS["de"]) * 20_000
-    texts = [None, "", "123 -- !", "xq zzkw vvqj pfx qqq jjx wzx kkq " * 9, long]
+    texts = [None, "", "½ ² ① Ⅷ 12 -- !", "xq zzkw vvqj pfx qqq jjx wzx kkq " * 9, long]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = [r for r in sorted(identify(docs, model).collect())]
     assert [r.lang_pred for r in found[:3]] == ["und"] * 3 and [r.score for r in found[:3]] == [0.0] * 3
     assert [r.rejected for r in found] == [True] * 4 + [False] and found[4].lang_pred == "de"
 
 
+def test_repeated_rows_and_ties(spark):
+    # Two languages taught by the same made-up texts: every text is as likely in both.
+    lessons = [(t, lang) for lang in ("aa", "bb") for t in sentences("en", 60, 1)]
+    same = train(spark.createDataFrame(lessons, "text string, lang string"))
+    text = sentences("en", 1, 5)[0]
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert [(r.doc_id, r.lang_pred) for r in identify(docs, same).collect()] == [(1, "aa")] * 2
+    assert identify(docs.limit(0), same).count() == 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in identify(docs, train(docs)).collect()] == [(1, "und", 0.0, None, True)]

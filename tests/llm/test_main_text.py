@@ -56,6 +56,20 @@ def test_short_text_after_lists_inside_the_article_is_kept(block):
     assert main_text(PAGE % page) == "\n".join(parts)
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f'<section class="social-history"><p>{LONG}</p></section>', f"{LONG}\n"),
+        ('<div class="menu"><p>Onion soup</p><p>Plum cake</p></div>', "Onion soup\nPlum cake\n"),
+        ("<p class=ad>Buy now<div>Kept</div>", "Kept\n"),
+        ('<div class="menu"><a href=/a>Home</a></div><ul class=share><li><a href=/s>Share</a></ul>', ""),
+    ],
+)
+def test_names_inside_the_article(part, text):
+    page = f"<main><h1>Title</h1><article><p>{LONG}</p>{part}<p>End.</p></article></main><article>Another page</article>"
+    assert main_text(PAGE % page) == f"Title\n{LONG}\n{text}End."
+
+
 def test_short_lines_far_from_the_article_are_left_out():
     assert between_surge_and_dive([5, 0, 0, 0, 9, 90, 3, 0, 0, 0, 7]) == [False] * 4 + [True] * 3 + [False] * 4
 
