@@ -22,6 +22,7 @@ from epistle.llm.storage import stored
 from epistle.operators.graph import connected_components
 
 HASH_SEED = 42
+LONG_RUN = 4096  # fingerprints that agree on a choice of pieces; more are split further
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -89,6 +90,27 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     return (np.concatenate(left), np.concatenate(right)) if left else (np.empty(0, int), np.empty(0, int))
 
 
+def links_of_long_run(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links as `spanning_links` gives, for many different fingerprints that agree on their meeting key.
+
+    The bits in which they differ are cut into two pieces more than bits may
+    differ, so every close pair agrees on some two of them; only such are compared.
+    """
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    pieces = np.array_split([b for b in range(64) if varying >> b & 1], max_bits + 2)
+    left, right = [], []
+    for chosen in combinations(pieces, 2):
+        keys = prints & np.uint64(sum(1 << int(b) for piece in chosen for b in piece))
+        order = np.argsort(keys, kind="stable")
+        ends = [0, *(np.flatnonzero(np.diff(keys[order])) + 1).tolist(), len(order)]
+        for a, b in zip(ends, ends[1:]):
+            if b - a > 1:
+                i, j = spanning_links(prints[order[a:b]], max_bits)
+                left.append(order[a + i])
+                right.append(order[a + j])
+    return (np.concatenate(left), np.concatenate(right)) if left else (np.empty(0, int), np.empty(0, int))
+
+
 def _links_of_runs(choice, key, prints, nodes, max_bits):
     """Links within each run of equal (choice, key); the input is sorted by them."""
     new = np.flatnonzero((key[1:] != key[:-1]) | (choice[1:] != choice[:-1])) + 1
@@ -97,7 +119,7 @@ def _links_of_runs(choice, key, prints, nodes, max_bits):
     close = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= max_bits]
     u, v = [nodes[close]], [nodes[close + 1]]
     for a, b in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist()):
-        i, j = spanning_links(prints[a:b], max_bits)
+        i, j = (links_of_long_run if b - a > LONG_RUN else spanning_links)(prints[a:b], max_bits)
         u.append(nodes[a + i])
         v.append(nodes[a + j])
     return np.concatenate(u), np.concatenate(v)

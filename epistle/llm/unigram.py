@@ -131,11 +131,11 @@ class Codec:
         first = self.vocabulary.bytes_at
         return [self.vocabulary.unknown] if first is None else [first + b for b in raw]
 
-    def best_pieces(self, text: str) -> list[int]:
-        """Ids of the best-scoring cut of a text whose spaces are written as markers."""
+    def best_pieces(self, text: str) -> array[int]:
+        """Ids of the best-scoring cut of a text whose spaces are written as markers; 16 bytes of memory per byte."""
         raw, scores = text.encode(), self.vocabulary.scores
         (base, check, piece), n = self.steps, len(raw)
-        best, back = [-1e300] * (n + 1), [(0, -1)] * (n + 1)
+        best, starts, pieces = array("d", [-1e300]) * (n + 1), array("i", [0]) * (n + 1), array("i", [-1]) * (n + 1)
         best[0], at = 0.0, 0
         while at < n:
             lead = raw[at]
@@ -153,17 +153,17 @@ class Codec:
                         covered = True
                     score = here + scores[found]
                     if score > best[end]:
-                        best[end] = score
-                        back[end] = at, found
+                        best[end], starts[end], pieces[end] = score, at, found
             if not covered and here + self.least > best[after]:
-                best[after], back[after] = here + self.least, (at, -1)
+                best[after], starts[after], pieces[after] = here + self.least, at, -1
             at = after
-        ids: list[int] = []
+        ids = array("i")
         while n:
-            at, found = back[n]
+            at, found = starts[n], pieces[n]
             ids.extend([found] if found >= 0 else reversed(self._spell(raw[at:n])))
             n = at
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
     def best_pieces_of_many(self, texts: list[str]) -> list[list[int]]:
         """`best_pieces` of each of many short texts, all walking the trie at once, one byte column after another."""
@@ -221,12 +221,12 @@ class Codec:
                 self.known[part] = array("i", ids).tobytes()
 
     def _encode_part(self, part: str) -> bytes:
-        ids: list[int] = []
+        ids = array("i")
         for i, stretch in enumerate(part.split(MARKER)):  # a marker in the text itself is no space
             if i:
-                ids += self._spell(MARKER.encode())
-            ids += self.best_pieces(stretch.replace(" ", MARKER))
-        return array("i", ids).tobytes()
+                ids.extend(self._spell(MARKER.encode()))
+            ids.extend(self.best_pieces(stretch.replace(" ", MARKER)))
+        return ids.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Piece ids of the whole text as packed 32-bit integers."""

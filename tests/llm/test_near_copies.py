@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from epistle.llm.near_copies import near_copy_groups, simhash, spanning_links
+from epistle.llm.near_copies import links_of_long_run, near_copy_groups, simhash, spanning_links
 
 
 def plain_simhash(text, k=4):
@@ -60,3 +60,24 @@ def test_groups_equal_brute_force(spark):
 
 def test_no_rows(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_runs_are_split_and_lose_no_link():
+    rng = np.random.default_rng(12)
+    base = rng.integers(0, 1 << 37, 100_000, dtype=np.uint64)  # all agree on the upper 27 bits
+    flips = np.array([sum(1 << int(b) for b in rng.choice(37, 4, replace=False)) for _ in range(2000)], np.uint64)
+    prints = np.unique(np.concatenate([base, base[:2000] ^ flips]))
+    u, v = links_of_long_run(prints, 4)
+    assert (np.bitwise_count(prints[u] ^ prints[v]) <= 4).all()
+    parent = list(range(len(prints)))
+
+    def root(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in zip(u.tolist(), v.tolist()):
+        parent[root(a)] = root(b)
+    place = {int(p): i for i, p in enumerate(prints)}
+    assert all(root(place[int(p)]) == root(place[int(p ^ f)]) for p, f in zip(base[:2000], flips))

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from functools import cache
 
 from epistle.llm.unigram import UNKNOWN_PENALTY, Codec, Vocabulary, encode_texts
@@ -25,11 +26,11 @@ def test_best_cut_equals_brute_force():
                 cuts.append(min(scores[1:]) - UNKNOWN_PENALTY + best(at + 1))
             return max(cuts)
 
-        ids = codec.best_pieces(text)
+        ids = codec.best_pieces(text).tolist()
         total = sum(scores[i] if i else min(scores[1:]) - UNKNOWN_PENALTY for i in ids)
         assert abs(total - best(0)) < 1e-9
         short = [text, text[:4], "b", "éé"]
-        assert codec.best_pieces_of_many(short) == [codec.best_pieces(t) for t in short]
+        assert codec.best_pieces_of_many(short) == [codec.best_pieces(t).tolist() for t in short]
 
 
 def test_every_text_comes_back(spark):
@@ -47,3 +48,13 @@ def test_common_words_stay_whole():
     vocabulary = Vocabulary.read(MODEL)
     ids = memoryview(Codec(vocabulary).encode("the world and people")).cast("i")
     assert [vocabulary.pieces[i] for i in ids] == ["▁the", "▁world", "▁and", "▁people"]
+
+
+def test_memory_of_a_long_text_without_spaces():
+    codec = Codec(Vocabulary.read(MODEL))
+    text = "".join(random.Random(5).choices("abcdefghij", k=300_000))
+    tracemalloc.start()
+    ids = codec.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert codec.decode(ids) == text and peak < 40 * len(text)
