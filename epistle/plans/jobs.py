@@ -27,6 +27,7 @@ from epistle.operators import (
     replies,
     rhythm,
     search,
+    sharing,
     sketches,
     spread,
     traffic,
@@ -311,6 +312,10 @@ def reply_quote_check(spark, folder):
     return quotes.reply_quote_check(spark.read.parquet(target))
 
 
+def conversation_transcripts(spark, folder):
+    return quotes.conversation_transcripts(archived_messages(spark, folder))
+
+
 def mail_report(spark, folder, archive_to: str | None = None):
     return report.mail_report(spark, _path(folder, "mail_files"), archive_to, stored=True)
 
@@ -412,6 +417,13 @@ def record_dump_reconciliation(spark, folder):
     return maintenance.record_dump_reconciliation(stored, read_mail_files(spark, _path(folder, "archive_files")))
 
 
+def shareable_mail_records(spark, folder, key: str = "archive", target: str | None = None):
+    """Write the record table with pseudonyms under `key` and return it; the key is not stored."""
+    path = target or work_dir(spark, "shareable-records")
+    sharing.shareable_mail_records(stored_messages(spark, folder), key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- learned views over stored records ----------------------------------------------
 
 
