@@ -417,6 +417,14 @@ def record_dump_reconciliation(spark, folder):
     return maintenance.record_dump_reconciliation(stored, read_mail_files(spark, _path(folder, "archive_files")))
 
 
+def refresh_report_counts(spark, folder):
+    """Store the counts of the record dump, bring them up to date with the archive's files, and list what changed."""
+    stored = work_dir(spark, "report-counts")
+    maintenance.report_counts(stored_messages(spark, folder)).write.parquet(stored)
+    files = message_files(read_mail_files(spark, _path(folder, "archive_files")))
+    return maintenance.refresh_report_counts(stored, extract.extract_mail(files))[0]
+
+
 def shareable_mail_records(spark, folder, key: str = "archive", target: str | None = None):
     """Write the record table with pseudonyms under `key` and return it; the key is not stored."""
     path = target or work_dir(spark, "shareable-records")

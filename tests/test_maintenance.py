@@ -3,8 +3,10 @@
 import pytest
 
 from conftest import data_dir
+from epistle.operators import extract
 from epistle.plans import jobs, maintenance
 from epistle.sources import SchemaMismatch, read_mail_records
+from epistle.sources.files import message_files, read_mail_files
 
 
 def rows(df):
@@ -94,3 +96,20 @@ def test_views_for_sql(spark):
     assert n == jobs.delivery_edges(spark, data_dir("sf0.001")).count()
     assert spark.sql("SELECT count(*) FROM t_thread_replies").first()[0] == jobs.thread_replies(spark, data_dir("sf0.001")).count()
     mail.unpersist()
+
+
+def test_refreshed_counts_are_those_of_the_archive(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    now = extract.extract_mail(message_files(read_mail_files(spark, f"{folder}/archive_files.parquet")))
+    counts = [
+        {(r.section, r.name, r.day): r.n for r in maintenance.report_counts(mail).collect()}
+        for mail in (jobs.stored_messages(spark, folder), now)
+    ]
+    changed = {(r.section, r.name, r.day): (r.before, r.after) for r in jobs.refresh_report_counts(spark, folder).collect()}
+    pairs = {k: tuple(c.get(k, 0) for c in counts) for k in counts[0].keys() | counts[1].keys()}
+    assert changed == {k: v for k, v in pairs.items() if v[0] != v[1]}
+    maintenance.report_counts(jobs.stored_messages(spark, folder)).write.parquet(str(tmp_path / "old"))
+    _, path = maintenance.refresh_report_counts(str(tmp_path / "old"), now, str(tmp_path / "new"))
+    assert {(r.section, r.name, r.day): r.n for r in spark.read.parquet(path).collect()} == counts[1]
+    again, same = maintenance.refresh_report_counts(path, now)
+    assert again.count() == 0 and same == path
