@@ -1,23 +1,28 @@
 """Licence texts and notices inside documents.
 
-Documents and licence templates are compared by their shingles of words.  Each
-template is looked up by its smallest shingle hashes, as many as it takes for no
-match to lack them all; a document that holds one of these is compared with
-every template by exact shingle containment.  Templates are few and constant, so
-the whole search is one pass over the documents without a shuffle.
+Documents are cut into overlapping windows of shingles, in one width for each
+length of template, so that every stretch as long as a template lies whole in a
+window.  MinHash bands of the windows retrieve templates, and exact shingle
+containment verifies them.  Shingles that stand in no template are left out of
+the windows first: they can match nothing, and most windows are empty without them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epistle.llm.shingles import bound, shingle_hashes
+from epistle.llm.shingles import shingle_hashes
+from epistle.llm.storage import stored
 
 SHINGLE_WORDS = 5
+MISSED = 1e-6  # greatest chance that no band of a matching window meets its template
 
 # Short notices and the standard headers of common licences.
-TEMPLATES = [
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -41,6 +46,11 @@ TEMPLATES = [
         " Public License as published by the Free Software Foundation",
     ),
     ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
@@ -59,20 +69,25 @@ TEMPLATES = [
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License."),
 ]
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of the licences that are kept whole beside this module."""
+    return [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
 
-def _constants(spark: SparkSession, templates: list[tuple[str, str]], least: float) -> tuple[Column, Column]:
-    """The hashes to look templates up by, and (license, shingles) of each, as literals."""
-    rows = spark.createDataFrame(templates, "license string, text string")
-    whole = F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), SHINGLE_WORDS)))
-    found = rows.select("license", whole.alias("shingles")).where(F.size("shingles") > 0).collect()
-    longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
-    keys = set()
-    for r in found:
-        n = len(r.shingles)
-        # A match lacks fewer shingles than there are counts that would do, so it holds one of that many.
-        keys.update(r.shingles[: sum(held / n >= least for held in range(1, n + 1))])
-    known = [F.struct(F.lit(r.license).alias("license"), longs(r.shingles).alias("shingles")) for r in found]
-    return longs(sorted(keys)), F.array(*known)
+
+def band_count(least: float) -> int:
+    """How many one-hash bands leave at most MISSED of the matches without a collision.
+
+    A window is at most one and a half times as long as its template, so with a
+    share `least` of the template in it, the two are at least this similar.
+    """
+    similarity = least / (1.5 + 1 - least)
+    return math.ceil(math.log(MISSED) / math.log(1 - similarity))
+
+
+def _windows(at: Column, size: Column) -> Column:
+    """Numbers of the windows over position `at`; each starts size // 2 + 1 after the one before."""
+    step, width = F.floor(size / 2) + 1, size + F.floor(size / 2)
+    return F.sequence(F.greatest(F.floor((at - width) / step) + 1, F.lit(0)), F.floor(at / step))
 
 
 def find_licenses(
@@ -84,22 +99,42 @@ def find_licenses(
 ) -> DataFrame:
     """(doc_id, license, containment): licences of which a template stands in the document, best match each.
 
-    containment is the share of the template's distinct five-word shingles that
-    the whole text holds; case and punctuation do not matter.  Null and wordless
-    texts hold none.  Every row is searched by itself, repeated ones too.
+    containment is the share of the template's distinct five-word shingles in a
+    stretch of text at most one and a half times its length; shingles scattered
+    over a longer text do not add up.  Case and punctuation do not matter.  Null
+    and wordless texts hold none, and neither does an empty table.  Rows that
+    repeat both key and text count once; other columns are ignored.
+
+    `templates` are (license, text) pairs, by default `NOTICES` and `full_texts()`.
+    Only shingles that stand in a template are shuffled.
     """
-    keys, known = _constants(docs.sparkSession, templates or TEMPLATES, least)
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.where(F.arrays_overlap(shingle_hashes(F.col("text"), SHINGLE_WORDS), keys))
+    rows = docs.sparkSession.createDataFrame(templates or NOTICES + full_texts(), "license string, template string")
+    rows = rows.withColumn("shingles", shingle_hashes(F.col("template"), SHINGLE_WORDS))
+    rows = rows.select("license", F.size("shingles").alias("size"), F.array_distinct("shingles").alias("shingles"))
+    # Written, so that Spark knows the size of the templates when it joins them.
+    known = stored(rows.where("size > 0").withColumn("template", F.xxhash64("license", "shingles")), "license-templates")
 
-    def compared(shingles: Column) -> Column:
-        def share(t: Column) -> Column:
-            held = F.size(F.array_intersect(t["shingles"], shingles)) / F.size(t["shingles"])
-            return F.struct(t["license"].alias("license"), held.alias("containment"))
+    bands = range(band_count(least))
+    smallest = F.array(*[F.min(F.xxhash64("shingle", F.lit(band))) for band in bands]).alias("signature")
 
-        found = F.filter(F.transform(known, share), lambda m: m["containment"] >= least)
-        better = lambda m: F.exists(found, lambda o: (o["license"] == m["license"]) & (o["containment"] > m["containment"]))
-        return F.array_distinct(F.filter(found, lambda m: ~better(m)))
+    lengths = known.select("size", F.explode("shingles").alias("shingle")).distinct()
+    # Hashed before the shingles become rows, or each row would carry the text and hash it again.
+    texts = docs.select(
+        F.col(key).alias("doc_id"), F.xxhash64(text).alias("version"), shingle_hashes(F.col(text), SHINGLE_WORDS).alias("shingles")
+    )
+    places = texts.select("doc_id", "version", F.posexplode("shingles").alias("at", "shingle")).join(lengths, "shingle")
+    windows = (
+        places.withColumn("window", F.explode(_windows(F.col("at"), F.col("size"))))
+        .groupBy("doc_id", "version", "size", "window")
+        .agg(F.collect_set("shingle").alias("held"), smallest)
+    )
 
-    matches = bound(shingle_hashes(F.col("text"), SHINGLE_WORDS), compared)
-    return rows.select("doc_id", F.explode(matches).alias("m")).select("doc_id", "m.*")
+    signed = known.select("template", "size", F.explode("shingles").alias("shingle")).groupBy("template", "size").agg(smallest)
+    signed = signed.select("template", "size", F.col("signature").alias("whole"), F.posexplode("signature").alias("band", "value"))
+    met = windows.select("*", F.posexplode("signature").alias("band", "value")).join(signed, ["size", "band", "value"])
+    # A window and a template may agree on several bands; the first one counts.
+    first = F.array_position(F.zip_with("signature", "whole", lambda a, b: a == b), True) - 1
+    found = met.where(F.col("band") == first).join(known.select("template", "license", "shingles"), "template")
+    share = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
+    matches = found.select("doc_id", "version", "license", share.alias("containment")).where(F.col("containment") >= least)
+    return matches.groupBy("doc_id", "version", "license").agg(F.max("containment").alias("containment")).drop("version")
