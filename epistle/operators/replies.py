@@ -321,12 +321,39 @@ def thread_first_response(mail: DataFrame) -> DataFrame:
     )
 
 
+def answered_deliveries(mail: DataFrame, max_lag_ms: int = CANDIDATE_LAG_MS) -> DataFrame:
+    """Filenames of the originals in `reply_candidates`, found without building pairs; may repeat.
+
+    With buckets as wide as the cap, a delivery has an answer if the last one
+    back in its own bucket is later, or if the first one in the next bucket is
+    close enough.  So replies shrink to two instants per (thread, addresses,
+    bucket) before they meet the originals, each of which meets one row.
+    """
+    e = _dated_edges(mail).select(
+        "filename", "sender", "recipient", "thread", "date", F.floor(F.col("date") / max_lag_ms).alias("bucket")
+    )
+    back = e.select(
+        "thread", F.col("sender").alias("recipient"), F.col("recipient").alias("sender"), F.col("date").alias("at"),
+        F.posexplode(F.array("bucket", F.col("bucket") - 1)).alias("ahead", "bucket"),
+    )
+    key = ["thread", "sender", "recipient", "bucket"]
+    bounds = back.groupBy(*key).agg(
+        F.max(F.when(F.col("ahead") == 0, F.col("at"))).alias("last"),
+        F.min(F.when(F.col("ahead") == 1, F.col("at"))).alias("next"),
+    )
+    answered = (F.col("last") > F.col("date")) | (F.col("next") - F.col("date") < max_lag_ms)
+    return e.join(bounds, key).where(answered).select("filename")
+
+
 def unanswered_messages(mail: DataFrame) -> DataFrame:
-    """Dated messages with recipients that are never an original in `first_replies`."""
-    answered = first_replies(reply_candidates(mail)).select(F.col("original_filename").alias("filename"))
+    """Dated messages with recipients that are never an original in `first_replies`.
+
+    Originals with equal date, subject, sender and replier share their
+    candidates, so whoever has a candidate also has a first reply.
+    """
     return (
         mail.where(F.col("date").isNotNull() & (F.size("recipients") > 0))
-        .join(answered, "filename", "left_anti")
+        .join(answered_deliveries(mail), "filename", "left_anti")
         .select("filename", "sender", F.size("recipients").cast("long").alias("recipients"), "date")
     )
 

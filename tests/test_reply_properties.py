@@ -28,3 +28,6 @@ def test_definitions_match_statements(spark, drawn):
     assert triples(replies.thread_replies(df)) == thread_pairs(msgs)
     assert triples(replies.first_replies(replies.reply_candidates(df))) == first_pairs(msgs)
     assert triples(replies.word_replies(df)) == word_pairs(msgs)
+    answered = {original for original, _, _ in first_pairs(msgs)}
+    silent = {m["filename"] for m in msgs if m["date"] is not None and m["recipients"]} - answered
+    assert sorted(r.filename for r in replies.unanswered_messages(df).collect()) == sorted(silent)
