@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by largest inner product.
 
 Several tables of random projections cut space into cells (p-stable hashing).
-A query visits, in each table, the cells where its neighbours most probably
-lie, in order of the squared distance from the query's projection to the cell.
+A query visits, in each table, the cells where its neighbours most probably lie,
+likeliest first, until they hold a neighbour with the chance asked for.  How near
+neighbours are is measured on a sample, so clustered vectors need few visits.
 Within a cell the exact inner products decide, and the best of all cells are merged.
 
 Vectors get one more component that makes all of them equally long, so the
@@ -22,6 +23,7 @@ from epistle.llm.storage import stored
 
 CELL_WIDTH = 0.96  # in standard deviations of a projection
 EDGE = 1  # cells per projection: -1, 0 and 1, the outer two without end
+SAMPLE_ROWS = 1_000  # vectors that show how near neighbours are
 BLOCK_ROWS = 10_000  # vectors of one cell compared in one task
 
 
@@ -49,14 +51,39 @@ class Projections:
         at = np.clip(np.floor(self._projected(vectors, table, False)), -EDGE, EDGE).astype(int)
         return (at + EDGE) @ self.places
 
-    def visits(self, queries: np.ndarray, table: int, filled: np.ndarray, probes: int) -> np.ndarray:
-        """The `probes` most promising of the filled cells for each query."""
+    def visits(self, queries: np.ndarray, table: int, filled: np.ndarray, near: float, success: float) -> np.ndarray:
+        """(query, cell) rows: each query's filled cells, likeliest first, until they hold a neighbour with chance `success`.
+
+        Of two vectors of length 1 with the inner product `near`, one projects to a normal
+        deviate around `near` times the projection of the other.
+        """
         cells = self.cells[filled]
-        low = np.where(cells == -EDGE, -np.inf, cells)
-        high = np.where(cells == EDGE, np.inf, cells + 1)
-        at = self._projected(queries, table, True)[:, None, :]
-        away = np.square(np.maximum(np.maximum(low - at, at - high), 0)).sum(axis=2)
-        return filled[np.argsort(away, axis=1, kind="stable")[:, :probes]]
+        shifts = self.shifts[table]
+        at = (self._projected(queries, table, True) - shifts) * near + shifts
+        edges = np.array([-np.inf, *range(1 - EDGE, EDGE + 1), np.inf])
+        below = _normal_share((edges - at[:, :, None]) * CELL_WIDTH / np.sqrt(max(1 - near**2, 1e-9)))
+        chances = np.ones((len(queries), len(cells)))
+        for line, chance in enumerate(np.diff(below, axis=2).transpose(1, 0, 2)):
+            chances *= chance[:, cells[:, line] + EDGE]
+        order = np.argsort(-chances, axis=1, kind="stable")
+        ordered = np.take_along_axis(chances, order, axis=1)
+        before = np.cumsum(ordered, axis=1) - ordered
+        # The likeliest cell always counts, even where all chances round to nothing.
+        query, place = np.nonzero((before < success * chances.sum(axis=1, keepdims=True)) | (np.arange(len(cells)) == 0))
+        return np.column_stack([query, filled[order[query, place]]])
+
+    def nearness(self, sample: np.ndarray, rank: int) -> float:
+        """The inner product that nine of ten sampled vectors, as queries, reach with `rank` others of the sample."""
+        if len(sample) <= rank:
+            return 0.0
+        products = sample / np.linalg.norm(sample, axis=1, keepdims=True) @ sample.T / self.longest
+        np.fill_diagonal(products, -1)
+        return float(np.clip(np.quantile(np.partition(products, -rank, axis=1)[:, -rank], 0.1), 0, 1))
+
+
+def _normal_share(x: np.ndarray) -> np.ndarray:
+    """Share of a normal distribution below x, by the logistic curve closest to it (off by less than 0.01)."""
+    return 1 / (1 + np.exp(-1.702 * np.clip(x, -400, 400)))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -89,18 +116,22 @@ def nearest(
     k: int = 20,
     key: str = "vec_id",
     vector: str = "embedding",
-    tables: int = 5,
+    tables: int = 2,
     projections: int = 4,
-    probes: int = 20,
+    success: float = 0.75,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): up to k found neighbours of each query among all `vectors`.
 
     score is the inner product in double precision; ties go to the smaller id
     and a query never finds its own id.  Vectors that are null, zero, hold a null or
     non-finite component, or have another length than most take no part.
-    Rows that repeat an id count once.  With the default settings about 95% of
-    the true neighbours are found in 64 dimensions without clear clusters; more
-    `probes` or `tables` find more.
+    Rows that repeat an id count once; other columns are ignored, and an empty
+    table gives no rows.  Each table finds a neighbour with about the chance
+    `success`, so the default settings find about 94% of them, also without clear
+    clusters.  Clustered vectors need less work with more `projections`.
+
+    A sample of SAMPLE_ROWS vectors, by hash of their ids, sets how many cells
+    are visited; every vector is indexed.
 
     The cells are few ((2 * EDGE + 1) ** projections in each table), so their
     row counts fit on the driver; full cells are cut into blocks that different tasks compare.
@@ -123,6 +154,10 @@ def nearest(
         return spark.createDataFrame([], found)
     size, space = most["size"], Projections(most["size"], most["longest"], tables, projections)
 
+    drawn = whole.where(F.size("v") == size).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()
+    sample = np.array(list({row.id: row.v for row in drawn}.values()))
+    near = space.nearness(sample, -(-k * len(sample) // most["n"]))
+
     def hashed(batches):
         for batch in batches:
             if len(batch):
@@ -144,8 +179,8 @@ def nearest(
                 part = batch.slice(at, 500)
                 matrix = _matrix(part.column(1), size)
                 for table in range(tables):
-                    visits = space.visits(matrix, table, filled[table], probes) + table * len(space.cells)
-                    to = [(i, c, b) for i, cells in enumerate(visits.tolist()) for c in cells for b in range(blocks[c])]
+                    visits = space.visits(matrix, table, filled[table], near, success) + [0, table * len(space.cells)]
+                    to = [(i, c, b) for i, c in visits.tolist() for b in range(blocks[c])]
                     row, cell, block = (np.array(x, np.int32) for x in zip(*to))
                     columns = [pa.array(cell), pa.array(block), *(c.take(pa.array(row)) for c in part.columns)]
                     yield pa.RecordBatch.from_arrays(columns, ["cell", "block", "id", "v"])
@@ -172,13 +207,13 @@ def nearest(
 
     pairs = asked.groupBy("cell", "block").cogroup(held.groupBy("cell", "block"))
     some = pairs.applyInArrow(compared, "query_id long, ids array<long>, scores array<double>")
-    # A cell gives at most k rows for a query, and a query visits a fixed number of cells.
-    near = some.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
-    near = near.select("query_id", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
+    # A cell gives at most k rows for a query, and a table has a fixed number of cells.
+    merged = some.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("x"))
+    merged = merged.select("query_id", F.col("x.ids").alias("vec_id"), F.col("x.scores").alias("score"))
     best = F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("down"), "vec_id")))
-    near = near.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
-    near = near.select("query_id", F.posexplode("best").alias("rank", "x"))
-    return near.select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", (-F.col("x.down")).alias("score"))
+    merged = merged.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
+    merged = merged.select("query_id", F.posexplode("best").alias("rank", "x"))
+    return merged.select("query_id", (F.col("rank") + 1).alias("rank"), "x.vec_id", (-F.col("x.down")).alias("score"))
 
 
 def _is_float(table: DataFrame, column: str) -> bool:

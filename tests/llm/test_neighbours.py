@@ -1,6 +1,6 @@
 import numpy as np
 
-from epistle.llm.neighbours import nearest
+from epistle.llm.neighbours import Projections, nearest
 
 
 def exact(vectors, queries, k):
@@ -34,3 +34,23 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id) for r in nearest(table, table.where("vec_id = 1")).orderBy("rank").collect()] == [(1, 1, 2), (1, 2, 3)]
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_clustered_vectors_need_few_comparisons():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(100, 64))[rng.integers(0, 100, 10_000)] + 0.25 * rng.normal(size=(10_000, 64))
+    queries = vectors[:200]
+    space = Projections(64, np.linalg.norm(vectors, axis=1).max(), tables=2, projections=6)
+    near = space.nearness(vectors[-1000:], 2)
+    products = queries @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products, axis=1)[:, :20]
+    found, compared = np.zeros(best.shape, bool), 0
+    for table in range(2):
+        cells = space.cell_of(vectors, table)
+        visited = np.zeros((len(queries), len(space.cells)), bool)
+        visited[tuple(space.visits(queries, table, np.unique(cells), near, 0.6).T)] = True
+        compared += visited[:, cells].sum()
+        found |= np.take_along_axis(visited, cells[best], axis=1)
+    assert found.mean() >= 0.9
+    assert compared < 0.25 * len(queries) * len(vectors)
