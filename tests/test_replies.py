@@ -160,3 +160,13 @@ def test_repeated_rows_do_not_change_scan_or_word_pairs(spark):
     assert triples(replies.word_replies(df)) == word_pairs(msgs)
     labels = {(r.original_filename, r.reply_filename) for r in replies.reply_time_labels(df).collect()}
     assert labels == {(o, r) for o, r, _ in thread_pairs(msgs)}
+
+
+@pytest.mark.parametrize("job", [replies.word_replies, replies.answered_deliveries, replies.reply_candidates])
+def test_joins_of_deliveries_do_not_pass_through_the_driver(spark, job, tmp_path):
+    people = [f"p{i}@x" for i in range(20)]
+    mail = frame(spark, [rec(f"m{i}", people[i % 20], people, 1000 * i, "plan") for i in range(40)])
+    mail.write.parquet(f"{tmp_path}/mail")
+    found = job(spark.read.parquet(f"{tmp_path}/mail"))
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
