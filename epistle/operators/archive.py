@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epistle.functions.headers import header_block, header_value, parse_date, unfold
+from epistle.functions.headers import header_block, header_value, parse_date, unfold, worked_out_once
 from epistle.operators.skew import dealt_anew
 from epistle.sources.files import MESSAGE_SUFFIX, message_files
 
@@ -57,16 +57,21 @@ def distinct_messages(mail: DataFrame) -> DataFrame:
     ).select("filename", "filenames", "sender", "date", "subject")
 
 
+def _dated_files(files: DataFrame) -> DataFrame:
+    """(path, modified, date) of the '.txt' files with a valid Date header."""
+    written = header_value(unfold(header_block(F.col("content"))), "date")
+    messages = files.where(F.col("path").endswith(MESSAGE_SUFFIX)).select("path", "modified", worked_out_once(written).alias("written"))
+    date = worked_out_once(parse_date(F.col("written"))["ms"])
+    return messages.select("path", "modified", date.alias("date")).where("date is not null")
+
+
 def late_file_arrivals(files: DataFrame, threshold_ms: int = DAY_MS) -> DataFrame:
     """'.txt' files that arrived more than threshold_ms after their Date, or before it.
 
-    The Date is parsed in the same projection that reads the arrival time, so
-    the check is a single narrow pass over the files.
+    The check is a single narrow pass over the files that parses each Date once.
     """
-    date = parse_date(header_value(unfold(header_block(F.col("content"))), "date"))["ms"]
-    dated = files.where(F.col("path").endswith(MESSAGE_SUFFIX)).select("path", date.alias("date"), "modified")
     delay = F.unix_millis("modified") - F.col("date")
-    return dated.where(F.col("date").isNotNull()).select("path", "date", "modified", delay.alias("delay_ms")).where(
+    return _dated_files(files).select("path", "date", "modified", delay.alias("delay_ms")).where(
         (F.col("delay_ms") > threshold_ms) | (F.col("delay_ms") < 0)
     )
 
@@ -101,10 +106,9 @@ def late_arrival_by_folder(files: DataFrame, threshold_ms: int = DAY_MS, accurac
     no folder's delays are gathered in one place.
     """
     parts = F.split("path", "/")
-    date = parse_date(header_value(unfold(header_block(F.col("content"))), "date"))["ms"]
-    dated = files.where(F.col("path").endswith(MESSAGE_SUFFIX)).select(
+    dated = _dated_files(files).select(
         F.get(parts, 1).alias("mailbox"), F.get(parts, 2).alias("folder"),
-        (F.unix_millis("modified") - date).alias("delay_ms"),
+        (F.unix_millis("modified") - F.col("date")).alias("delay_ms"),
     ).where(F.col("delay_ms").isNotNull())
     return dated.groupBy("mailbox", "folder").agg(
         F.count(F.lit(1)).alias("files"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 import mail_parser_model as model
 from conftest import data_dir
 from epistle.functions import headers
-from epistle.operators import extract
+from epistle.operators import archive, extract
 from epistle.plans import jobs
+from epistle.schema import MAIL_FILE_SCHEMA
 from epistle.sources import message_files, read_mail_files
 
 # All messages below are made up for the tests; addresses use example domains.
@@ -185,3 +186,13 @@ def test_header_value_loses_one_carriage_return_only(spark):
     df = spark.createDataFrame([("A: one\r\r\nB: two\u2028\r",)], "v string")
     got = df.select(headers.header_lines(F.col("v")).alias("h")).first().h
     assert [tuple(h) for h in got] == [("a", "one\r"), ("b", "two\u2028")]
+
+
+@pytest.mark.parametrize("job", [
+    archive.late_file_arrivals,
+    archive.late_arrival_by_folder,
+    lambda files: extract.extract_mail(message_files(files)).where("date is not null"),
+])
+def test_conditions_on_the_date_read_each_message_once(spark, job):
+    files = spark.createDataFrame([], MAIL_FILE_SCHEMA)
+    assert job(files)._jdf.queryExecution().optimizedPlan().toString().count("split(content") == 1
