@@ -125,6 +125,8 @@ def core_correspondents(mail: DataFrame) -> DataFrame:
     number of links; each round gives them the largest h such that h of their
     correspondents have at least h, until nothing changes.  Correspondents are
     counted by value first, so a hub is a short list of counts, not of people.
+    The joins are sort-merge joins by hint, so that the rounds do not send all
+    people through the driver again and again.
     """
     links = written_step(mutual_links(mail).select("u", "v"), "mutual-links")
     depth = links.groupBy(F.col("u").alias("address")).agg(F.count(F.lit(1)).alias("links"))
@@ -133,10 +135,10 @@ def core_correspondents(mail: DataFrame) -> DataFrame:
     changed = not depth.isEmpty()
     while changed:
         there = dealt_anew(depth.select(F.col("address").alias("v"), F.col("core").alias("value")), "v")
-        counts = links.join(there, "v").groupBy(F.col("u").alias("address"), "value").agg(F.count(F.lit(1)).alias("n"))
+        counts = links.hint("merge").join(there, "v").groupBy(F.col("u").alias("address"), "value").agg(F.count(F.lit(1)).alias("n"))
         reached = counts.select("address", F.least("value", F.sum("n").over(from_the_top)).alias("h"))
         lower = reached.groupBy("address").agg(F.max("h").alias("h"))
-        after = depth.join(lower, "address").select("address", "links", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("fell"))
+        after = depth.hint("merge").join(lower, "address").select("address", "links", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("fell"))
         after = written_step(after, "core-depth")
         changed, depth = not after.where("fell").isEmpty(), after.drop("fell")
     return depth.select("address", "core", "links")

@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 from conftest import data_dir
+from epistle.operators import circles
 from epistle.operators.circles import core_correspondents, correspondent_communities, mutual_links
 from epistle.plans import jobs
+from epistle.sources.steps import written_step
 
 SCHEMA = "sender string, recipients array<string>"
 
@@ -52,3 +54,17 @@ def test_no_mutual_mail(spark):
     mail = spark.createDataFrame([("a", ["b", "c"]), ("b", [])], SCHEMA)
     assert correspondent_communities(mail).count() == 0
     assert core_correspondents(mail).count() == 0
+
+
+def test_rounds_do_not_pass_through_the_driver(spark, monkeypatch):
+    people = [f"p{i}@x" for i in range(6)]
+    mail = spark.createDataFrame([(p, people) for p in people], SCHEMA)
+    plans = []
+
+    def noted(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written_step(rows, label)
+
+    monkeypatch.setattr(circles, "written_step", noted)
+    assert {(r.core, r.links) for r in circles.core_correspondents(mail).collect()} == {(5, 5)}
+    assert not [plan for plan in plans if "Broadcast" in plan]
