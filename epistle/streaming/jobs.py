@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epistle.functions.headers import header_block, structure_defects
+from epistle.functions.headers import header_block, structure_defects, worked_out_once
 from epistle.operators.extract import extract_mail
 from epistle.schema import MAIL_RECORD_SCHEMA, RECORD_COLUMNS
 from epistle.sources.files import MESSAGE_SUFFIX
@@ -137,7 +137,7 @@ def _labelled(spark: SparkSession, landing: str, files_per_batch: int | None, ra
         "path", "content", structure_defects(header_block(F.col("content"))).alias("structure")
     )
     rec = _records(files, keep=["structure"])
-    return rec.select(F.col("filename").alias("path"), F.concat("defects", "structure").alias("labels"))
+    return rec.select(F.col("filename").alias("path"), worked_out_once(F.concat("defects", "structure")).alias("labels"))
 
 
 def start_defect_monitor(
