@@ -170,3 +170,15 @@ def test_joins_of_deliveries_do_not_pass_through_the_driver(spark, job, tmp_path
     found = job(spark.read.parquet(f"{tmp_path}/mail"))
     assert found.collect()
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [
+    replies.unanswered_messages,
+])
+def test_answers_do_not_pass_through_the_driver(spark, job, tmp_path):
+    people = [f"p{i}@x" for i in range(20)]
+    rows = [rec(f"m{i}", people[i % 20], people, 1000 * i, "plan") for i in range(40)]
+    frame(spark, [*rows, rec("last", "p1@x", ["p2@x"], 10**9, "plan")]).write.parquet(f"{tmp_path}/mail")
+    found = job(spark.read.parquet(f"{tmp_path}/mail"))
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
