@@ -176,6 +176,7 @@ def test_joins_of_deliveries_do_not_pass_through_the_driver(spark, job, tmp_path
     replies.unanswered_messages,
     lambda mail: replies.first_replies(replies.reply_candidates(mail)),
     replies.reply_definition_comparison,
+    lambda mail: replies.fastest(replies.word_replies(mail)),
 ])
 def test_answers_do_not_pass_through_the_driver(spark, job, tmp_path):
     people = [f"p{i}@x" for i in range(20)]
