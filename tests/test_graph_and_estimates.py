@@ -199,3 +199,9 @@ def test_daily_volume_counts(spark):
         day[2].update(r.recipients)
     got = {r.day: (r.messages, r.senders, r.recipients) for r in sketches.approx_daily_volume(mail).collect()}
     assert got == {d: (n, len(s), len(r)) for d, (n, s, r) in people.items()}
+
+
+def test_conversations_do_not_pass_through_the_driver(spark):
+    found = graph.subject_drift(jobs.stored_messages(spark, data_dir("sf0.001")))
+    assert found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
