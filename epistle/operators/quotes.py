@@ -9,6 +9,7 @@ from epistle.functions.headers import decode_encoded_words, header_block, header
 from epistle.operators.extract import extract_mail
 from epistle.operators.graph import conversation_chains
 from epistle.operators.replies import first_replies, reply_candidates, thread_replies, word_replies
+from epistle.sources.steps import written_step
 
 _BLANK = " \t\r"
 _QUOTE_START = rf"(?dm)^[{_BLANK}]*-----Original Message-----[{_BLANK}]*$"
@@ -100,7 +101,7 @@ def conversation_transcripts(files: DataFrame) -> DataFrame:
     """
     body = F.replace(message_body(F.col("content")), F.lit("\r\n"), F.lit("\n"))
     own = F.rtrim(F.get(F.split(body, _QUOTE_START, 2), 0), F.lit(" \t\n"))
-    mail = extract_mail(files.withColumn("own", own), keep=["own"])
+    mail = written_step(extract_mail(files.withColumn("own", own), keep=["own"]), "own-texts")
     part = F.concat(F.lit("From: "), "sender", F.lit("\nSubject: "), "subject", F.lit("\n\n"), "own")
     members = conversation_chains(mail).join(mail.select("filename", "date", "sender", part.alias("part")), "filename")
     return members.groupBy("conversation").agg(

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from epistle.operators import quotes, replies, sharing, traffic
 from epistle.plans import jobs
@@ -67,3 +69,18 @@ def test_transcripts_are_in_order_and_without_quotes(spark):
     got = quotes.conversation_transcripts(spark.createDataFrame(files, "filename string, content string")).collect()
     text = "From: ann\nSubject: x\n\nhow are you?\n\nFrom: ben\nSubject: RE: x\n\nfine\n> hm\n\nFrom: ann\nSubject: Re: x\n\n"
     assert [tuple(r) for r in got] == [("a.txt", 3, 2, text)]
+
+
+def test_transcripts_read_each_message_once(spark):
+    # Made-up messages: a question and its answer.
+    texts = [f"From: {a}\nTo: {b}\nDate: 1 Jan 2001 00:0{i}:00 +0000\nSubject: x\n\n{i}" for i, (a, b) in enumerate([("p", "q"), ("q", "p")])]
+    files = spark.createDataFrame([(f"{i}.txt", text) for i, text in enumerate(texts)], "filename string, content string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        read.add(1)
+        return content
+
+    found = quotes.conversation_transcripts(files.withColumn("content", F.udf(counted).asNondeterministic()("content")))
+    assert [r.messages for r in found.collect()] == [2]
+    assert read.value == 2
