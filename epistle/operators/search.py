@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistle.functions.headers import decode_encoded_words, header_block, header_value, message_body, unfold
+from epistle.functions.headers import decode_encoded_words, header_block, header_value, message_body, unfold, worked_out_once
 
 _WORD = r"[\p{L}\p{Nd}]+"
 WHOLE_MESSAGE = ""
@@ -24,33 +24,58 @@ SATURATION = 1.2
 LENGTH_SHARE = 0.75
 
 
+# An index gets one part for so many bytes of text, so that sorting a part takes the same memory in any archive.
+PART_BYTES = 16 * 1024 * 1024
+
+
 def _words(files: DataFrame) -> DataFrame:
     """(filename, words) of every non-empty message: its subject's words, then its body's, in lower case."""
     subject = decode_encoded_words(header_value(unfold(header_block(F.col("content"))), "subject"))
     text = F.concat(F.coalesce(subject, F.lit("")), F.lit(" "), message_body(F.col("content")))
     words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), F.lower)
-    return files.where(F.col("content") != "").select("filename", words.alias("words"))
+    return files.where(F.col("content") != "").select("filename", worked_out_once(words).alias("words"))
+
+
+def _by_word(messages: DataFrame, *keep: str) -> DataFrame:
+    """(*keep, word, positions) per message and distinct word of its `words`, which are numbered from 1.
+
+    A message's words are sorted and cut into runs of equal ones within its own
+    row, so its occurrences are never shuffled one by one.
+    """
+    numbered = F.transform("words", lambda word, i: F.struct(word.alias("word"), (i + 1).alias("place")))
+    rows = messages.select(*keep, worked_out_once(F.sort_array(numbered)).alias("sorted"))
+
+    def start(entry: Column, i: Column) -> Column:
+        return F.when((i == 0) | (entry["word"] != F.get("sorted", i - 1)["word"]), i)
+
+    starts, places = F.array_compact(F.transform("sorted", start)), F.transform("sorted", lambda entry: entry["place"])
+    rows = rows.select(*keep, "sorted", worked_out_once(F.struct(starts.alias("starts"), places.alias("places"))).alias("x"))
+    rows = rows.select(*keep, "sorted", "x.places", F.col("x.starts").alias("starts"), F.posexplode("x.starts").alias("run", "start"))
+    end = F.coalesce(F.get("starts", F.col("run") + 1), F.size("sorted"))
+    return rows.select(
+        *keep, F.get("sorted", F.col("start"))["word"].alias("word"), F.slice("places", F.col("start") + 1, end - F.col("start")).alias("positions")
+    )
+
+
+def _write_sorted(index: DataFrame, files: DataFrame, path: str) -> None:
+    """Write an index of `files` to a new folder, sorted by word over its parts."""
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    parts = index.repartitionByRange(1 + size // PART_BYTES, "word", "filename").sortWithinPartitions("word", "filename")
+    parts.write.mode("errorifexists").parquet(path)
 
 
 def word_index(files: DataFrame) -> DataFrame:
     """(word, filename, uses, length) of every non-empty message; length is its number of words."""
-    return (
-        _words(files)
-        .select(
-            "filename",
-            F.size("words").cast("long").alias("length"),
-            F.explode(F.array_append("words", F.lit(WHOLE_MESSAGE))).alias("word"),
-        )
-        .groupBy("word", "filename", "length")
-        .agg(F.count(F.lit(1)).alias("uses"))
-        .select("word", "filename", "uses", "length")
+    messages = _words(files).select(
+        "filename", F.size("words").cast("long").alias("length"), F.array_append("words", F.lit(WHOLE_MESSAGE)).alias("words")
     )
+    uses = F.size("positions").cast("long").alias("uses")
+    return _by_word(messages, "filename", "length").select("word", "filename", uses, "length")
 
 
 def write_word_index(files: DataFrame, path: str) -> None:
     """Write the index of `files` (filename, content) to a new folder."""
-    index = word_index(files).repartitionByRange("word", "filename").sortWithinPartitions("word", "filename")
-    index.write.mode("errorifexists").parquet(path)
+    _write_sorted(word_index(files), files, path)
 
 
 def query_words(spark: SparkSession, query: str) -> list[str]:
@@ -83,15 +108,12 @@ def search_index(index: DataFrame, query: str) -> DataFrame:
 
 def position_index(files: DataFrame) -> DataFrame:
     """(word, filename, positions) of every non-empty message; its words are numbered from 1 in reading order."""
-    each = _words(files).select("filename", F.posexplode("words").alias("place", "word"))
-    places = F.sort_array(F.collect_list(F.col("place") + 1))
-    return each.groupBy("word", "filename").agg(places.alias("positions"))
+    return _by_word(_words(files), "filename").select("word", "filename", "positions")
 
 
 def write_position_index(files: DataFrame, path: str) -> None:
     """Write the word positions of `files` (filename, content) to a new folder, sorted by word."""
-    index = position_index(files).repartitionByRange("word", "filename").sortWithinPartitions("word", "filename")
-    index.write.mode("errorifexists").parquet(path)
+    _write_sorted(position_index(files), files, path)
 
 
 def _moved_back(positions: Column, offset: int) -> Column:

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from epistle.operators import passages, search
 from epistle.operators.extract import message_sent_time
@@ -80,3 +82,12 @@ def test_sources_equal_a_plain_search(spark):
     assert {(r.filename, r.quote): (r.lines, r.source_filename) for r in got} == want
     assert len(got) == len(want) and any(s for _, s in want.values())
     assert passages.quote_sources(files.limit(0)).count() == 0
+
+
+def test_an_index_is_shuffled_once_and_cut_by_its_size(spark, tmp_path, monkeypatch):
+    files = spark.createDataFrame([(f"{i}.txt", f"Subject: {i}\n\nb a b c") for i in range(50)], "filename string, content string")
+    monkeypatch.setattr(search, "PART_BYTES", 200)
+    for build, write in ((search.position_index, search.write_position_index), (search.word_index, search.write_word_index)):
+        assert "Exchange" not in build(files)._jdf.queryExecution().executedPlan().toString()
+        write(files, f"{tmp_path}/{write.__name__}")
+        assert spark.read.parquet(f"{tmp_path}/{write.__name__}").select("_metadata.file_path").distinct().count() > 3
