@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistle.functions.headers import decode_encoded_words, header_block, header_value, message_body, unfold, worked_out_once
+from epistle.sources.steps import written_step
 
 _WORD = r"[\p{L}\p{Nd}]+"
 WHOLE_MESSAGE = ""
@@ -75,7 +76,8 @@ def word_index(files: DataFrame) -> DataFrame:
 
 def write_word_index(files: DataFrame, path: str) -> None:
     """Write the index of `files` (filename, content) to a new folder."""
-    _write_sorted(word_index(files), files, path)
+    # Choosing the parts reads all entries once more, so they are worked out and written before.
+    _write_sorted(written_step(word_index(files), "word-entries"), files, path)
 
 
 def query_words(spark: SparkSession, query: str) -> list[str]:
