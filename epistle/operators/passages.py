@@ -77,6 +77,7 @@ def quote_sources(files: DataFrame) -> DataFrame:
     line's end is ignored.  Quotes are numbered from 1 within their message.
     """
     bodies = extract_mail(files.withColumn("body", message_body(F.col("content"))), keep=["body"]).select("filename", "date", "body")
+    bodies = written_step(bodies, "message-bodies")
     quotes = bodies.select("filename", "date", F.posexplode(quoted_passages(F.col("body"))).alias("place", "digests"))
     quotes = written_step(quotes.withColumn("lines", F.size("digests")), "quoted-passages")
     longest = quotes.agg(F.max("lines")).first()[0] or 1

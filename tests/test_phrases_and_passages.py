@@ -91,3 +91,16 @@ def test_an_index_is_shuffled_once_and_cut_by_its_size(spark, tmp_path, monkeypa
         assert "Exchange" not in build(files)._jdf.queryExecution().executedPlan().toString()
         write(files, f"{tmp_path}/{write.__name__}")
         assert spark.read.parquet(f"{tmp_path}/{write.__name__}").select("_metadata.file_path").distinct().count() > 3
+
+
+def test_headers_are_read_once(spark):
+    files = spark.createDataFrame([("a.txt", "Date: 1 Jan 2001 00:00:00 +0000\n\nx"), ("b.txt", "Date: 2 Jan 2001 00:00:00 +0000\n\n> x")], "filename string, content string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        read.add(1)
+        return content
+
+    content = F.udf(counted).asNondeterministic()("content")
+    assert passages.quote_sources(files.withColumn("content", content)).collect() == [("b.txt", 1, 1, "a.txt")]
+    assert read.value == 2
