@@ -205,3 +205,22 @@ def test_conversations_do_not_pass_through_the_driver(spark):
     found = graph.subject_drift(jobs.stored_messages(spark, data_dir("sf0.001")))
     assert found.collect()
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranking_rounds_hold_senders_only(spark, monkeypatch):
+    # Made-up mail: two people write to each other and to many who never write.
+    silent = [f"s{i}" for i in range(50)]
+    mail = spark.createDataFrame([("a", ["b", *silent]), ("b", ["a"])], "sender string, recipients array<string>")
+    steps, written_step = {}, graph.written_step
+
+    def noted(rows, label):
+        steps[label] = written_step(rows, label)
+        return steps[label]
+
+    monkeypatch.setattr(graph, "written_step", noted)
+    scores = {r.address: r.score for r in graph.correspondent_rank(mail).collect()}
+    assert len(scores) == 52 and abs(sum(scores.values()) - 1) < 1e-9
+    assert steps["sender-scores"].count() == 2
+    # Without any links all are equal.
+    alone = graph.correspondent_rank(spark.createDataFrame([("a", ["a"]), ("b", [])], "sender string, recipients array<string>"))
+    assert {(r.address, r.score) for r in alone.collect()} == {("a", 1.0)}
